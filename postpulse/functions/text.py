@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space for text normalisation: ASCII white space plus the no-break and
-# other Unicode space separators (Java's \s alone is ASCII-only).
-_SPACE_RUN = r"[\s\p{Z}\x{0085}]+"
+# White space for text normalisation, as Python's str.isspace() sees it:
+# tab, line feed, vertical tab, form feed, carriage return, the information
+# separators U+001C-U+001F, next line U+0085 and every Unicode space separator
+# (no-break spaces included). Java's \s alone is ASCII-only.
+SPACE_CLASS = r"[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]"
+_SPACE_RUN = SPACE_CLASS + "+"
 
 # Host of an absolute http(s) URL: after '//', up to '/', '?', '#', ':' or the end.
 _URL_HOST = r"(?i)^https?://([^/?#:]*)"

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions import post_day, post_instant, utc_hour
+from postpulse.functions.reference_sql import CURRENT_TWEETS, DATED_TWEETS, INSTANT
 from postpulse.operators import top_k
 from postpulse.plans.posts import current_posts
 from postpulse.sources.tables import tweets
@@ -200,3 +201,66 @@ def rolling_7day_active_authors_of(posts: DataFrame, days: int = 7) -> DataFrame
 
 def rolling_7day_active_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_7day_active_authors_of(tweets(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views) for the reports above.
+
+LATEST_AUTHOR_PROFILES_SQL = (
+    "WITH " + DATED_TWEETS + ', a AS (SELECT "user".id AS user_id, "user".username AS username, '
+    '"user".displayname AS displayname, "user".followersCount AS followers_count, "user".location AS location, '
+    '"user".verified AS verified, count(*) OVER (PARTITION BY "user".id) AS posts, '
+    'row_number() OVER (PARTITION BY "user".id ORDER BY landed_at DESC, instant DESC NULLS LAST) AS rk '
+    'FROM dated WHERE "user" IS NOT NULL AND "user".id IS NOT NULL) '
+    "SELECT user_id, username, displayname, followers_count, location, verified, posts FROM a WHERE rk = 1"
+)
+
+USERNAME_HISTORY_SQL = (
+    "WITH " + DATED_TWEETS + ' SELECT "user".id AS user_id, "user".username AS username, '
+    "make_timestamp(epoch_us(min(instant))) AS first_seen, make_timestamp(epoch_us(max(instant))) AS last_seen, "
+    'count(*) AS posts FROM dated WHERE "user".id IS NOT NULL AND "user".username IS NOT NULL '
+    "AND instant IS NOT NULL GROUP BY 1, 2"
+)
+
+MOST_ACTIVE_AUTHORS_SQL = (
+    "WITH " + DATED_TWEETS + ' SELECT "user".username AS username, count(*) AS posts, '
+    'count(DISTINCT day) AS active_days FROM dated WHERE "user".username IS NOT NULL GROUP BY 1 '
+    "ORDER BY posts DESC, username LIMIT 10"
+)
+
+_AUTHOR_DAYS = (
+    "WITH " + DATED_TWEETS + ', ad AS (SELECT DISTINCT "user".id AS user_id, day FROM dated '
+    'WHERE "user".id IS NOT NULL AND day IS NOT NULL) '
+)
+
+NEW_AUTHORS_PER_DAY_SQL = (
+    _AUTHOR_DAYS + ", s AS (SELECT user_id, min(day) AS f, max(day) AS l FROM ad GROUP BY 1) "
+    "SELECT f AS date, count(*) AS new_authors, count(*) FILTER (WHERE l > f) AS returning FROM s GROUP BY 1"
+)
+
+AUTHOR_ACTIVITY_STREAKS_SQL = (
+    _AUTHOR_DAYS + ", i AS (SELECT user_id, day, day - CAST(row_number() OVER (PARTITION BY user_id ORDER BY day) "
+    "AS INTEGER) AS island FROM ad), "
+    "runs AS (SELECT user_id, island, count(*) AS len, min(day) AS start FROM i GROUP BY 1, 2), "
+    "best AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY len DESC, start) AS rk, "
+    "sum(len) OVER (PARTITION BY user_id) AS active FROM runs) "
+    "SELECT user_id, CAST(active AS BIGINT) AS active_days, len AS longest_streak, start AS streak_start "
+    "FROM best WHERE rk = 1"
+)
+
+ROLLING_7DAY_ACTIVE_AUTHORS_SQL = (
+    _AUTHOR_DAYS + ", span AS (SELECT min(day) AS lo, max(day) AS hi FROM ad), "
+    "cal AS (SELECT CAST(d AS DATE) AS date FROM span, generate_series(span.lo, span.hi, INTERVAL 1 DAY) g(d)) "
+    "SELECT date, (SELECT count(*) FROM ad WHERE ad.day = cal.date) AS daily_authors, "
+    "(SELECT count(DISTINCT user_id) FROM ad WHERE ad.day BETWEEN cal.date - 6 AND cal.date) AS active_authors "
+    "FROM cal"
+)
+
+POSTING_SESSIONS_SQL = (
+    "WITH " + CURRENT_TWEETS + ', p AS (SELECT "user".id AS user_id, ' + INSTANT.format(col="date")
+    + ' AS t FROM cur WHERE "user".id IS NOT NULL), '
+    "q AS (SELECT user_id, t, CASE WHEN lag(t) OVER w IS NULL OR epoch(t) - epoch(lag(t) OVER w) > 1800 "
+    "THEN 1 ELSE 0 END AS s FROM p WHERE t IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY t)), "
+    "r AS (SELECT user_id, t, sum(s) OVER (PARTITION BY user_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM q) "
+    "SELECT user_id, make_timestamp(epoch_us(min(t))) AS session_start, "
+    "make_timestamp(epoch_us(max(t))) AS session_end, count(*) AS posts FROM r GROUP BY user_id, sid"
+)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions import day_in_zone, post_day, post_instant, utc_day, utc_hour
+from postpulse.functions.reference_sql import DATED_TWEETS, UTC_DAY, UTC_HOUR
 from postpulse.operators import count_by, group_leaders, top_k
 from postpulse.sources.tables import tweets
 
@@ -161,3 +162,63 @@ def late_arrivals_of(posts: DataFrame, late_hours: int = 48) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_arrivals_of(tweets(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views) for the reports above.
+
+PARSE_POST_DAY_SQL = "WITH " + DATED_TWEETS + " SELECT id, date, day FROM dated"
+
+DAILY_POST_COUNTS_SQL = (
+    "WITH " + DATED_TWEETS + " SELECT day AS date, count(*) AS posts FROM dated WHERE day IS NOT NULL GROUP BY 1"
+)
+
+DAILY_AUTHOR_COUNTS_SQL = (
+    "WITH " + DATED_TWEETS + ' SELECT day AS date, "user".username AS username, count(*) AS posts '
+    "FROM dated WHERE day IS NOT NULL GROUP BY 1, 2"
+)
+
+_LEADERS = (
+    "WITH " + DATED_TWEETS + ', c AS (SELECT day AS date, "user".username AS username, count(*) AS n '
+    "FROM dated WHERE day IS NOT NULL GROUP BY 1, 2), "
+    "r AS (SELECT *, CAST(sum(n) OVER (PARTITION BY date) AS BIGINT) AS posts, "
+    "row_number() OVER (PARTITION BY date ORDER BY n DESC, username ASC NULLS LAST) AS rk FROM c) "
+)
+
+DAILY_LEADERS_SQL = _LEADERS + "SELECT date, posts, username, n AS user_posts FROM r WHERE rk = 1"
+
+BUSIEST_DAYS_SQL = (
+    _LEADERS + "SELECT date, username FROM r WHERE rk = 1 ORDER BY posts DESC, date LIMIT 10"
+)
+
+BUSIEST_DAYS_LOCAL_TIME_SQL = (
+    "WITH " + DATED_TWEETS + ", z AS (SELECT CAST(timezone('Asia/Kolkata', instant) AS DATE) AS date, "
+    '"user".username AS username FROM dated WHERE instant IS NOT NULL), '
+    "c AS (SELECT date, username, count(*) AS n FROM z GROUP BY 1, 2), "
+    "r AS (SELECT *, CAST(sum(n) OVER (PARTITION BY date) AS BIGINT) AS posts, "
+    "row_number() OVER (PARTITION BY date ORDER BY n DESC, username ASC NULLS LAST) AS rk FROM c) "
+    "SELECT date, posts, username FROM r WHERE rk = 1 ORDER BY posts DESC, date LIMIT 10"
+)
+
+HOURLY_POST_COUNTS_SQL = (
+    "WITH " + DATED_TWEETS + " SELECT " + UTC_HOUR.format(col="instant") + " AS hour, count(*) AS posts, "
+    'count(DISTINCT "user".username) AS authors FROM dated WHERE instant IS NOT NULL GROUP BY 1'
+)
+
+LANGUAGE_SHARE_BY_DAY_SQL = (
+    "WITH " + DATED_TWEETS + ", c AS (SELECT day AS date, lang, count(*) AS posts FROM dated "
+    "WHERE day IS NOT NULL GROUP BY 1, 2) "
+    "SELECT date, lang, posts, posts / sum(posts) OVER (PARTITION BY date) AS share FROM c"
+)
+
+CLIENT_SHARE_BY_DAY_SQL = (
+    "WITH " + DATED_TWEETS + ' SELECT day AS date, sourceLabel AS source_label, count(*) AS posts, '
+    'count(DISTINCT "user".id) AS authors FROM dated WHERE day IS NOT NULL GROUP BY 1, 2'
+)
+
+LATE_ARRIVALS_SQL = (
+    "WITH " + DATED_TWEETS + " SELECT " + UTC_DAY.format(col="landed_at") + " AS landing_day, "
+    "count(*) AS landed, count(*) FILTER (WHERE instant IS NULL) AS undated, "
+    "count(*) FILTER (WHERE landed_at >= instant + INTERVAL 48 HOUR) AS late, "
+    "CAST(max(floor((epoch(landed_at) - epoch(instant)) / 3600)) AS BIGINT) AS max_delay_hours "
+    "FROM dated GROUP BY 1"
+)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions import handle_of, mentions
+from postpulse.functions.reference_sql import MENTION
 from postpulse.operators import token_tallies
 from postpulse.operators.graph import connected_components, page_rank, walk_to_roots
 from postpulse.plans.posts import current_posts
@@ -149,3 +150,33 @@ def reply_chains_of(posts: DataFrame) -> DataFrame:
 
 def reply_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return reply_chains_of(tweets(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views) for the reports above.
+
+_EDGES = (
+    f"r AS (SELECT row_number() OVER () AS rid, lower(\"user\".username) AS source, "
+    f"regexp_extract_all(content, {MENTION}) AS m FROM tweets WHERE \"user\".username IS NOT NULL), "
+    "u AS (SELECT rid, source, lower(substring(unnest(m), 2)) AS target FROM r), "
+    "edges AS (SELECT source, target, count(*) AS mentions, count(DISTINCT rid) AS posts FROM u GROUP BY 1, 2) "
+)
+
+MENTION_EDGES_SQL = "WITH " + _EDGES + "SELECT source, target, mentions, posts FROM edges"
+
+MUTUAL_MENTIONS_SQL = (
+    "WITH " + _EDGES + "SELECT a.source AS handle_a, a.target AS handle_b, a.mentions AS a_to_b, "
+    "b.mentions AS b_to_a FROM edges a JOIN edges b ON a.source = b.target AND a.target = b.source "
+    "WHERE a.source < a.target"
+)
+
+MENTION_RECONCILIATION_SQL = (
+    f"WITH r AS (SELECT row_number() OVER () AS rid, regexp_extract_all(content, {MENTION}) AS m, mentionedUsers "
+    "FROM tweets), "
+    "t AS (SELECT DISTINCT rid, lower(substring(unnest(m), 2)) AS handle FROM r), "
+    "l AS (SELECT DISTINCT rid, lower(unnest(mentionedUsers).username) AS handle FROM r), "
+    "l2 AS (SELECT * FROM l WHERE handle IS NOT NULL), "
+    "b AS (SELECT coalesce(t.rid, l2.rid) AS rid, coalesce(t.handle, l2.handle) AS handle, "
+    "t.rid IS NOT NULL AS in_t, l2.rid IS NOT NULL AS in_l FROM t FULL JOIN l2 ON t.rid = l2.rid AND t.handle = l2.handle) "
+    "SELECT handle, count(*) FILTER (WHERE in_t) AS text_posts, count(*) FILTER (WHERE in_l) AS listed_posts, "
+    "count(*) FILTER (WHERE in_t AND in_l) AS both_posts FROM b GROUP BY 1"
+)

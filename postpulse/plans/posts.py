@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions import link_host, post_day, post_instant, squash_spaces
+from postpulse.functions.reference_sql import CURRENT_TWEETS, INSTANT, UTC_DAY
 from postpulse.operators import latest_versions, top_k
 from postpulse.sources.tables import tweets
 
@@ -178,3 +179,48 @@ def sample_posts_per_day_of(posts: DataFrame, per_day: int = 100, seed: int = 42
 
 def sample_posts_per_day(spark: SparkSession, data_dir: str, per_day: int = 100, seed: int = 42) -> DataFrame:
     return sample_posts_per_day_of(tweets(spark, data_dir), per_day, seed)
+
+
+# Reference SQL (DuckDB, tables registered as views) for the reports above.
+
+DEDUPE_TWEETS_SQL = (
+    "WITH " + CURRENT_TWEETS + ' SELECT id, date, content, "user".username AS username, likeCount, retweetCount, '
+    "archive, landed_at FROM cur"
+)
+
+ENGAGEMENT_BY_DAY_SQL = (
+    "WITH " + CURRENT_TWEETS + ", d AS (SELECT *, " + UTC_DAY.format(col=INSTANT.format(col="date"))
+    + " AS day FROM cur) SELECT day AS date, count(*) AS posts, "
+    "CAST(coalesce(sum(likeCount), 0) AS BIGINT) AS likes, CAST(coalesce(sum(retweetCount), 0) AS BIGINT) AS retweets, "
+    "CAST(coalesce(sum(replyCount), 0) AS BIGINT) AS replies, CAST(coalesce(sum(quoteCount), 0) AS BIGINT) AS quotes "
+    "FROM d WHERE day IS NOT NULL GROUP BY 1"
+)
+
+MOST_LIKED_POSTS_SQL = (
+    "WITH " + CURRENT_TWEETS + ' SELECT id, "user".username AS username, likeCount AS likes, '
+    "retweetCount AS retweets, content FROM cur WHERE likeCount IS NOT NULL ORDER BY likes DESC, id LIMIT 10"
+)
+
+LINK_DOMAIN_COUNTS_SQL = (
+    "WITH " + CURRENT_TWEETS + ", l AS (SELECT id, unnest(outlinks) AS url FROM cur), "
+    "h AS (SELECT id, lower(regexp_extract(url, '(?i)^https?://([^/?#:]*)', 1)) AS host FROM l "
+    "WHERE regexp_matches(url, '(?i)^https?://')) "
+    "SELECT host, count(DISTINCT id) AS posts, count(*) AS links FROM h GROUP BY 1"
+)
+
+CONVERSATION_SIZES_SQL = (
+    "WITH " + CURRENT_TWEETS + ", d AS (SELECT *, " + INSTANT.format(col="date") + " AS instant FROM cur) "
+    'SELECT conversationId AS conversation_id, count(*) AS posts, count(DISTINCT "user".id) AS authors, '
+    "count(inReplyToTweetId) AS replies, "
+    "conversationId IN (SELECT id FROM cur) AS root_present, "
+    "make_timestamp(epoch_us(min(instant))) AS first_post, make_timestamp(epoch_us(max(instant))) AS last_post "
+    "FROM d WHERE conversationId IS NOT NULL GROUP BY conversationId"
+)
+
+REPEATED_TEXTS_SQL = (
+    "WITH " + CURRENT_TWEETS + ", n AS (SELECT id, \"user\".id AS user_id, regexp_replace(regexp_replace(content, "
+    "'[\\t\\n\\x0B\\f\\r\\x1C-\\x1F\\x{85}\\p{Z}]+', ' ', 'g'), '^ | $', '', 'g') AS text FROM cur "
+    "WHERE content IS NOT NULL AND \"user\".id IS NOT NULL) "
+    "SELECT text, count(DISTINCT user_id) AS accounts, count(*) AS posts, min(id) AS first_id FROM n "
+    "WHERE text <> '' GROUP BY text HAVING count(DISTINCT user_id) >= 3"
+)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions import emojis, hashtags, mentions, post_day
+from postpulse.functions.reference_sql import DATED_TWEETS, EMOJI, HASHTAG, MENTION
 from postpulse.operators import count_by, explode_tokens, token_tallies, top_k, top_k_per_group
 from postpulse.sources.tables import tweets
 
@@ -179,3 +180,72 @@ def emoji_daily_spikes_of(posts: DataFrame, sigmas: float = 3.0, min_count: int
 
 def emoji_daily_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return emoji_daily_spikes_of(tweets(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views) for the reports above.
+
+_EMOJI_ROWS = f"(SELECT unnest(regexp_extract_all(content, {EMOJI})) AS emoji FROM tweets)"
+_MENTION_ROWS = f"(SELECT unnest(regexp_extract_all(content, {MENTION})) AS username FROM tweets)"
+
+EMOJI_COUNTS_SQL = f"SELECT emoji, count(*) AS count FROM {_EMOJI_ROWS} GROUP BY 1"
+TOP_EMOJIS_SQL = EMOJI_COUNTS_SQL + " ORDER BY count DESC, emoji LIMIT 10"
+MENTION_COUNTS_SQL = f"SELECT username, count(*) AS count FROM {_MENTION_ROWS} GROUP BY 1"
+TOP_MENTIONS_SQL = MENTION_COUNTS_SQL + " ORDER BY count DESC, username LIMIT 10"
+TOP_HASHTAGS_SQL = (
+    f"SELECT hashtag, count(*) AS count FROM (SELECT unnest(regexp_extract_all(content, {HASHTAG})) AS hashtag "
+    "FROM tweets) GROUP BY 1 ORDER BY count DESC, hashtag LIMIT 20"
+)
+
+
+def _occurrences_sql(pattern: str, name: str) -> str:
+    return (
+        "SELECT id, archive, CAST(o.p AS INTEGER) AS pos, o.v AS " + name + " FROM ("
+        f"SELECT id, archive, unnest(list_transform(regexp_extract_all(content, {pattern}), "
+        "lambda v, i: {'v': v, 'p': i})) AS o FROM tweets)"
+    )
+
+
+EMOJI_OCCURRENCES_SQL = _occurrences_sql(EMOJI, "emoji")
+MENTION_OCCURRENCES_SQL = _occurrences_sql(MENTION, "username")
+
+
+def _per_day_top_sql(pattern: str, name: str) -> str:
+    return (
+        "WITH " + DATED_TWEETS + f", u AS (SELECT day AS date, unnest(regexp_extract_all(content, {pattern})) AS {name} "
+        f"FROM dated WHERE day IS NOT NULL), c AS (SELECT date, {name}, count(*) AS count FROM u GROUP BY 1, 2), "
+        f"r AS (SELECT *, row_number() OVER (PARTITION BY date ORDER BY count DESC, {name}) AS rk FROM c) "
+        f"SELECT date, CAST(rk AS INTEGER) AS rank, {name}, count FROM r WHERE rk <= 3"
+    )
+
+
+TOP_EMOJIS_PER_DAY_SQL = _per_day_top_sql(EMOJI, "emoji")
+TOP_MENTIONS_PER_DAY_SQL = _per_day_top_sql(MENTION, "username")
+
+_EMOJI_SETS = (
+    f"r AS (SELECT row_number() OVER () AS rid, lang, regexp_extract_all(content, {EMOJI}) AS e FROM tweets), "
+    "u AS (SELECT rid, lang, unnest(list_distinct(e)) AS emoji FROM r) "
+)
+
+EMOJI_PAIRS_SQL = (
+    "WITH " + _EMOJI_SETS + "SELECT a.emoji AS emoji_a, b.emoji AS emoji_b, count(*) AS posts "
+    "FROM u a JOIN u b ON a.rid = b.rid AND a.emoji < b.emoji GROUP BY 1, 2"
+)
+
+EMOJI_COUNTS_BY_LANGUAGE_SQL = (
+    f"WITH r AS (SELECT row_number() OVER () AS rid, lang, regexp_extract_all(content, {EMOJI}) AS e FROM tweets), "
+    "u AS (SELECT rid, lang, unnest(e) AS emoji FROM r) "
+    "SELECT lang, emoji, count(*) AS count, count(DISTINCT rid) AS posts FROM u GROUP BY 1, 2"
+)
+
+EMOJI_DAILY_SPIKES_SQL = (
+    "WITH " + DATED_TWEETS + f", u AS (SELECT day, unnest(regexp_extract_all(content, {EMOJI})) AS emoji "
+    "FROM dated WHERE day IS NOT NULL), "
+    "span AS (SELECT min(day) AS lo, max(day) AS hi FROM dated), "
+    "cal AS (SELECT CAST(d AS DATE) AS day FROM span, generate_series(span.lo, span.hi, INTERVAL 1 DAY) g(d)), "
+    "e AS (SELECT DISTINCT emoji FROM u), "
+    "grid AS (SELECT cal.day, e.emoji, (SELECT count(*) FROM u WHERE u.day = cal.day AND u.emoji = e.emoji) AS n "
+    "FROM cal, e), "
+    "s AS (SELECT emoji, avg(n) AS mean, stddev_pop(n) AS sd FROM grid GROUP BY 1) "
+    "SELECT grid.day AS date, grid.emoji, grid.n AS count, s.mean, s.sd AS stddev FROM grid JOIN s USING (emoji) "
+    "WHERE grid.n > s.mean + 3 * s.sd AND grid.n >= 10"
+)
