@@ -66,7 +66,9 @@ def token_tallies(tokens: Column) -> Column:
 
     Flattening this instead of the raw tokens lets one aggregation count both
     occurrences (``sum(n)``) and rows holding the token (``count(*)``) without
-    needing a row identity.
+    needing a row identity. Pass a column computed in an earlier projection:
+    an expression captured inside a lambda is evaluated again for every
+    element, which would rerun the extraction once per token.
     """
     distinct = F.array_distinct(tokens)
     return F.transform(

@@ -28,9 +28,10 @@ def mention_edges_of(posts: DataFrame) -> DataFrame:
     Each row's targets are tallied inside the row, so occurrences and rows per
     edge come out of one aggregation. Self-mentions are kept.
     """
-    rows = posts.where(F.col("user.username").isNotNull()).select(
-        F.lower(F.col("user.username")).alias("source"), F.explode(token_tallies(_targets())).alias("t")
+    found = posts.where(F.col("user.username").isNotNull()).select(
+        F.lower(F.col("user.username")).alias("source"), _targets().alias("_m")
     )
+    rows = found.select("source", F.explode(token_tallies(F.col("_m"))).alias("t"))
     return rows.groupBy("source", F.col("t.token").alias("target")).agg(
         F.sum("t.n").alias("mentions"), F.count(F.lit(1)).alias("posts")
     )
@@ -72,8 +73,11 @@ def mention_reconciliation_of(posts: DataFrame) -> DataFrame:
     listed = F.array_distinct(
         F.filter(F.transform(F.col("mentionedUsers"), lambda m: F.lower(m["username"])), lambda h: h.isNotNull())
     )
-    text_side = F.coalesce(text_side, F.array().cast("array<string>"))
-    listed = F.coalesce(listed, F.array().cast("array<string>"))
+    sides = posts.select(
+        F.coalesce(text_side, F.array().cast("array<string>")).alias("_t"),
+        F.coalesce(listed, F.array().cast("array<string>")).alias("_l"),
+    )
+    text_side, listed = F.col("_t"), F.col("_l")
     both_sides = F.transform(
         F.array_union(text_side, listed),
         lambda h: F.struct(
@@ -82,7 +86,7 @@ def mention_reconciliation_of(posts: DataFrame) -> DataFrame:
             F.array_contains(listed, h).alias("in_list"),
         ),
     )
-    rows = posts.select(F.explode(both_sides).alias("h"))
+    rows = sides.select(F.explode(both_sides).alias("h"))
     return rows.groupBy(F.col("h.handle").alias("handle")).agg(
         F.count_if("h.in_text").alias("text_posts"),
         F.count_if("h.in_list").alias("listed_posts"),

@@ -80,12 +80,12 @@ def link_domain_counts_of(posts: DataFrame) -> DataFrame:
     aggregation gives both posts linking to a host and link elements.
     """
     current = current_posts(posts.select("id", "outlinks", "landed_at", "archive"))
-    hosts = F.filter(F.transform(F.col("outlinks"), link_host), lambda h: h.isNotNull())
+    hosts = current.select(F.filter(F.transform(F.col("outlinks"), link_host), lambda h: h.isNotNull()).alias("_h"))
     tallies = F.transform(
-        F.array_distinct(hosts),
-        lambda h: F.struct(h.alias("host"), F.size(F.filter(hosts, lambda x: x == h)).alias("n")),
+        F.array_distinct(F.col("_h")),
+        lambda h: F.struct(h.alias("host"), F.size(F.filter(F.col("_h"), lambda x: x == h)).alias("n")),
     )
-    flat = current.select(F.explode(tallies).alias("t"))
+    flat = hosts.select(F.explode(tallies).alias("t"))
     return flat.groupBy(F.col("t.host").alias("host")).agg(
         F.count(F.lit(1)).alias("posts"), F.sum("t.n").cast("long").alias("links")
     )

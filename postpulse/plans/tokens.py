@@ -117,7 +117,8 @@ def emoji_pairs_of(posts: DataFrame) -> DataFrame:
     functions, so no rows are joined to each other. Strings compare by code
     point (UTF-8 byte order), which orders the pair.
     """
-    distinct = F.array_sort(F.array_distinct(emojis("content")))
+    sets = posts.select(F.array_sort(F.array_distinct(emojis("content"))).alias("_s"))
+    distinct = F.col("_s")
     pairs = F.flatten(
         F.transform(
             distinct,
@@ -127,7 +128,7 @@ def emoji_pairs_of(posts: DataFrame) -> DataFrame:
             ),
         )
     )
-    flat = posts.select(F.explode(pairs).alias("p")).select("p.emoji_a", "p.emoji_b")
+    flat = sets.select(F.explode(pairs).alias("p")).select("p.emoji_a", "p.emoji_b")
     return count_by(flat, ["emoji_a", "emoji_b"], "posts")
 
 
@@ -137,7 +138,8 @@ def emoji_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emoji_counts_by_language_of(posts: DataFrame) -> DataFrame:
     """Per (lang, emoji): occurrences and rows holding the emoji; null lang is one group."""
-    flat = posts.select("lang", F.explode(token_tallies(emojis("content"))).alias("t"))
+    found = posts.select("lang", emojis("content").alias("_e"))
+    flat = found.select("lang", F.explode(token_tallies(F.col("_e"))).alias("t"))
     return flat.groupBy("lang", F.col("t.token").alias("emoji")).agg(
         F.sum("t.n").alias("count"), F.count(F.lit(1)).alias("posts")
     )
