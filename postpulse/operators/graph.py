@@ -64,7 +64,7 @@ def page_rank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-4,
     max_rounds: int = 200,
 ) -> DataFrame:
     """PageRank over a weighted directed graph: ``(node, rank)``, ranks summing to 1.
@@ -73,17 +73,20 @@ def page_rank(
     out-neighbours in proportion to edge weight, and the rank of nodes without
     out-edges is spread evenly over all nodes. The edge list is hash
     partitioned by ``src`` once and checkpointed, so each round shuffles only
-    the per-node ranks and contributions. Stops when the largest change of any
-    rank is below ``tolerance``.
+    per-node ranks and contributions. Each round is checkpointed (every round
+    reads the previous ranks twice, so an uncut plan would double in size per
+    round) and measured by one aggregate: the largest relative change and the
+    rank held by nodes without out-edges. Iteration
+    stops when no rank changes by more than ``tolerance`` relative, which
+    bounds the distance to the fixed point by about ``tolerance`` x
+    damping / (1 - damping).
     """
     node_ids = cut_lineage(nodes.select("node").distinct())
     n = node_ids.count()
     if n == 0:
         return node_ids.select("node", F.lit(0.0).alias("rank"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("w_out"))
-    links = edges.join(out_weight, "src").select(
-        "src", "dst", (F.col("weight") / F.col("w_out")).alias("share")
-    )
+    links = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("w_out")).alias("share"))
     links = cut_lineage(links.repartition("src"))
     has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
     ranks = cut_lineage(
@@ -91,8 +94,8 @@ def page_rank(
             "node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
         )
     )
+    dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for _ in range(max_rounds):
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         flow = (
             links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -106,9 +109,13 @@ def page_rank(
             F.col("rank").alias("_old"),
         )
         nxt = cut_lineage(nxt)
-        delta = nxt.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0] or 0.0
+        stats = nxt.agg(
+            F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("_old")).alias("change"),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
+        ).first()
         ranks = nxt.drop("_old")
-        if delta < tolerance:
+        dangling = stats["dangling"]
+        if (stats["change"] or 0.0) < tolerance:
             break
     return ranks.select("node", "rank")
 
