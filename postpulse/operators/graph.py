@@ -1,9 +1,10 @@
 """Iterative graph operators expressed as DataFrame joins and aggregations.
 
-Each round is one or two shuffle joins; lineage is cut with a reliable
-checkpoint every round, so a lost executor recomputes one round, not the whole
-loop. The driver only sees one small number per round (how many rows changed),
-never the graph itself.
+Each round is one or two shuffle joins; its result is written to the shared
+checkpoint folder, so a lost executor recomputes one round, not the whole loop,
+and the copy of the round before is deleted. The driver only sees one small
+number per round (how many rows changed), never the graph itself. Loops end
+when nothing changes any more.
 """
 
 from __future__ import annotations
@@ -11,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.session import cut_lineage
+from postpulse.session import Workspace
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` and is
@@ -28,8 +29,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     e = edges.where(F.col("src") != F.col("dst")).select(
         F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")
     ).distinct()
-    e = cut_lineage(e)
-    for _ in range(max_rounds):
+    space = Workspace(edges.sparkSession, "components")
+    e = space.store(e)
+    changed = 1
+    while changed:
         # Large star: link every larger neighbour of u to the smallest node of N(u) + u.
         both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
@@ -50,11 +53,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         nxt = small.where(F.col("x") != F.col("m")).select(
             F.least("x", "m").alias("u"), F.greatest("x", "m").alias("v")
         ).distinct()
-        nxt = cut_lineage(nxt)
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        nxt = space.store(nxt)
+        changed = nxt.join(e, ["u", "v"], "left_anti").limit(1).count() or int(nxt.count() != e.count())
+        space.drop(e)
         e = nxt
-        if changed == 0:
-            break
     labels = e.groupBy(F.col("v").alias("node")).agg(F.min("u").alias("component"))
     out = nodes.select("node").distinct().join(labels, "node", "left")
     return out.select("node", F.coalesce("component", "node").alias("component"))
@@ -64,38 +66,38 @@ def page_rank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-4,
-    max_rounds: int = 200,
+    tolerance: float = 1e-3,
 ) -> DataFrame:
     """PageRank over a weighted directed graph: ``(node, rank)``, ranks summing to 1.
 
     ``edges`` has ``src``, ``dst`` and ``weight``; a node's rank flows to its
     out-neighbours in proportion to edge weight, and the rank of nodes without
-    out-edges is spread evenly over all nodes. The edge list is hash
-    partitioned by ``src`` once and checkpointed, so each round shuffles only
-    per-node ranks and contributions. Each round is checkpointed (every round
-    reads the previous ranks twice, so an uncut plan would double in size per
-    round) and measured by one aggregate: the largest relative change and the
-    rank held by nodes without out-edges. Iteration
-    stops when no rank changes by more than ``tolerance`` relative, which
-    bounds the distance to the fixed point by about ``tolerance`` x
+    out-edges is spread evenly over all nodes. The edge list is written once
+    with each edge's share of its source's weight. Each round is written too
+    (the next one reads it twice, so an uncut plan would double in size) and
+    measured by one aggregate: the largest relative change and the rank held
+    by nodes without out-edges. Iteration stops when no rank changes by more
+    than ``tolerance`` relative, which bounds the distance to the fixed point
+    by about ``tolerance`` x
     damping / (1 - damping).
     """
-    node_ids = cut_lineage(nodes.select("node").distinct())
+    space = Workspace(nodes.sparkSession, "page_rank")
+    node_ids = space.store(nodes.select("node").distinct())
     n = node_ids.count()
     if n == 0:
         return node_ids.select("node", F.lit(0.0).alias("rank"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("w_out"))
     links = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("w_out")).alias("share"))
-    links = cut_lineage(links.repartition("src"))
+    links = space.store(links)
     has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = cut_lineage(
+    ranks = space.store(
         node_ids.join(has_out, "node", "left").select(
             "node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
         )
     )
     dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for _ in range(max_rounds):
+    change = 1.0
+    while change >= tolerance:
         flow = (
             links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -108,25 +110,25 @@ def page_rank(
             (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("_old"),
         )
-        nxt = cut_lineage(nxt)
+        nxt = space.store(nxt)
         stats = nxt.agg(
             F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("_old")).alias("change"),
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
         ).first()
-        ranks = nxt.drop("_old")
-        dangling = stats["dangling"]
-        if (stats["change"] or 0.0) < tolerance:
-            break
+        space.drop(ranks)
+        ranks, dangling, change = nxt, stats["dangling"], stats["change"] or 0.0
+    space.drop(links, node_ids)
     return ranks.select("node", "rank")
 
 
-def walk_to_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def walk_to_roots(links: DataFrame) -> DataFrame:
     """Follow ``parent`` links to the last reachable node, by pointer doubling.
 
     ``links`` has one row per node: ``(node, parent)``, ``parent`` null when the
     node has no parent among the nodes. Returns ``(node, top, depth)`` with the
     number of links followed. Each round doubles the distance jumped, so a
-    chain of length L needs about log2(L) rounds of one join each.
+    chain of length L needs about log2(L) rounds of one join each. Links that
+    run in a circle have no root and raise ``ValueError``.
     """
     state = links.select(
         "node",
@@ -134,8 +136,10 @@ def walk_to_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("parent").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("depth"),
         F.col("parent").isNull().alias("done"),
     )
-    state = cut_lineage(state)
-    for _ in range(max_rounds):
+    space = Workspace(links.sparkSession, "roots")
+    state = space.store(state)
+    pending, deepest = 1, 1
+    while pending:
         ahead = state.select(
             F.col("node").alias("top"), F.col("top").alias("top2"),
             F.col("depth").alias("depth2"), F.col("done").alias("done2"),
@@ -146,9 +150,10 @@ def walk_to_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.when(F.col("done"), F.col("depth")).otherwise(F.col("depth") + F.col("depth2")).alias("depth"),
             F.when(F.col("done"), F.lit(True)).otherwise(F.col("done2")).alias("done"),
         )
-        nxt = cut_lineage(nxt)
+        nxt = space.store(nxt)
         pending = nxt.where(~F.col("done")).limit(1).count()
-        state = nxt
-        if pending == 0:
-            break
+        space.drop(state)
+        state, deepest = nxt, 2 * deepest
+        if pending and deepest > 2 * state.count():
+            raise ValueError("some parent links form a circle")
     return state.select("node", "top", "depth")

@@ -50,3 +50,36 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this job wrote, on whichever file system holds it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+class Workspace:
+    """The intermediate tables of one job, as Parquet under the checkpoint folder.
+
+    ``store`` writes a table once and returns the written copy, which survives
+    the loss of any executor and cuts the lineage. ``drop`` deletes copies that
+    nothing reads any more. What a lazily returned result still reads stays.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark = spark
+        self._root = scratch_path(spark, name)
+        self._paths: list[tuple[DataFrame, str]] = []
+
+    def store(self, df: DataFrame) -> DataFrame:
+        path = f"{self._root}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        copy = self._spark.read.schema(df.schema).parquet(path)
+        self._paths.append((copy, path))
+        return copy
+
+    def drop(self, *copies: DataFrame) -> None:
+        for copy in copies:
+            for entry in [e for e in self._paths if e[0] is copy]:
+                self._paths.remove(entry)
+                delete_folder(self._spark, entry[1])
