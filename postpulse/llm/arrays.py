@@ -33,7 +33,7 @@ def flat_texts(column: pa.Array, pad: str) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[pa.Array]:
+def slices(column: pa.Array, max_bytes: int = 1 << 18) -> Iterator[pa.Array]:
     """The column in runs of whole texts of about ``max_bytes`` each; a longer text stands alone."""
     sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     ends = np.cumsum(sizes + 1)

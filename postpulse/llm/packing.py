@@ -24,7 +24,7 @@ from postpulse.llm.tokens import Encoder, load_ranks
 from postpulse.sources.tables import read_table
 
 WINDOW = 1024
-SHARD_DOCUMENTS = 2048
+SHARD_DOCUMENTS = 1024
 K1, B = 1.2, 0.75
 SEPARATOR = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -35,7 +35,8 @@ class Bm25Index:
     """An inverted index over one shard: for each word, the documents that have it and their weights.
 
     Words in more than half of the documents have no weight, as the formula's
-    inverse document frequency is then not positive.
+    inverse document frequency is then not positive. Words of a single document
+    find no neighbour and are left out.
     """
 
     def __init__(self, words: list[np.ndarray]):
@@ -49,9 +50,9 @@ class Bm25Index:
         idf = np.log((n - found + 0.5) / (found + 0.5))
         norm = K1 * (1 - B + B * lengths / max(lengths.mean() if n else 1, 1))
         weight = idf[word] * times * (K1 + 1) / (times + norm[self.document])
-        kept = idf[word] > 0
+        kept = (idf > 0)[word] & (found > 1)[word]
         word, self.document, self.weight = word[kept], self.document[kept], weight[kept]
-        self.first = np.searchsorted(word, np.arange(len(found) + 1))
+        self.first = np.concatenate(([0], np.cumsum(np.bincount(word, minlength=len(found)))))
         order = np.argsort(self.document, kind="stable")
         self.words_of = np.split(word[order], np.searchsorted(self.document[order], np.arange(1, n)))
         self.n = n

@@ -29,7 +29,7 @@ class Encoder:
 
     def __init__(self, ranks: bytes, marks: bool = True):
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self._marks = END_OF_TEXT.keys() if marks else set()
+        self._marks = set(END_OF_TEXT) if marks else set()
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens=END_OF_TEXT)
 
     def __call__(self, text: str | None) -> np.ndarray:
