@@ -123,7 +123,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
             for row in batch.to_pylist():
                 if held != (row["shard"], row["size"]):
                     held = (row["shard"], row["size"])
-                    lists = SortedLists(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["vectors"], np.int64).reshape(-1, row["size"]))
+                    own_ids = np.frombuffer(row["ids"], np.int64)
+                    vectors = np.frombuffer(row["vectors"], np.int64)
+                    lists = SortedLists(own_ids, vectors.reshape(len(own_ids), row["size"]))
                 ids = np.frombuffer(row["query_ids"], np.int64)
                 queries = np.frombuffer(row["queries"], np.int64).reshape(len(ids), row["size"])
                 found = []
