@@ -8,24 +8,16 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (
-    IDF,
-    CountVectorizer,
-    HashingTF,
-    IndexToString,
-    NGram,
-    StringIndexer,
-    VectorAssembler,
-)
+from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, NGram, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions import emojis, handle_of, hashtags, mentions
 from postpulse.plans.posts import current_posts
 from postpulse.plans.similarity import words_of
-from postpulse.session import cut_lineage, scratch_path
+from postpulse.session import Workspace, cut_lineage, scratch_path
 from postpulse.sources.tables import tweets
 
 # Language codes the classifier learns to tell apart.
@@ -81,8 +73,8 @@ def language_classifier(spark: SparkSession, data_dir: str, model_path: str | No
 
 # -- topics ------------------------------------------------------------------------
 
-def post_topic_clusters_of(posts: DataFrame, topics: int = 8, vocabulary: int = 5000, seed: int = 3) -> DataFrame:
-    """LDA topics over words (three letters or more), hashtags and emojis of current posts.
+def post_topic_clusters_of(posts: DataFrame, topics: int = 8, seed: int = 3) -> DataFrame:
+    """LDA topics over all words, hashtags and emojis of current posts.
 
     Returns ``(id, topic, weight, terms)``: the post's most likely topic, its
     probability and that topic's ten heaviest terms.
@@ -93,7 +85,7 @@ def post_topic_clusters_of(posts: DataFrame, topics: int = 8, vocabulary: int =
         "id",
         F.coalesce(
             F.concat(
-                F.filter(F.col("w"), lambda t: t.rlike(r"^\p{L}{3,}$")),
+                F.filter(F.col("w"), lambda t: t.rlike(r"^\p{L}+$")),
                 F.transform(hashtags("content"), F.lower),
                 emojis("content"),
             ),
@@ -101,8 +93,8 @@ def post_topic_clusters_of(posts: DataFrame, topics: int = 8, vocabulary: int =
         ).alias("tokens"),
     ).where(F.size("tokens") > 0)
     tokens = cut_lineage(tokens)
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary, minDF=3.0)
-    lda = LDA(k=topics, maxIter=20, seed=seed, optimizer="online")
+    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=2**31 - 1, minDF=1.0)
+    lda = LDA(k=topics, maxIter=20, seed=seed, optimizer="online", subsamplingRate=1.0)
     model = Pipeline(stages=[vectorizer, lda]).fit(tokens)
     vocab = model.stages[0].vocabulary
     described = model.stages[1].describeTopics(10)
@@ -125,6 +117,18 @@ def post_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- account embeddings ------------------------------------------------------------
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """Add ``number``, whole numbers from 0 without gaps, to the rows of a stored table.
+
+    Each input split numbers its own rows, after the counts of the splits before it.
+    """
+    placed = rows.withColumn("_at", F.monotonically_increasing_id()).withColumn("_split", F.shiftright("_at", 33))
+    before = Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)  # one row per split
+    firsts = placed.groupBy("_split").count().select("_split", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first"))
+    number = F.col("_first") + F.col("_at").bitwiseAND((1 << 33) - 1)
+    return placed.join(firsts, "_split").withColumn("number", number.cast("int")).drop("_at", "_split", "_first")
+
+
 def author_mention_embeddings_of(posts: DataFrame, rank: int = 16, seed: int = 5) -> DataFrame:
     """Vectors for accounts from the mention graph, by implicit-feedback ALS.
 
@@ -138,18 +142,17 @@ def author_mention_embeddings_of(posts: DataFrame, rank: int = 16, seed: int = 5
     ties = rows.unionByName(rows.select(F.col("b").alias("a"), F.col("a").alias("b"))).groupBy("a", "b").agg(
         F.count(F.lit(1)).cast("float").alias("w")
     )
-    index = StringIndexer(inputCol="handle", outputCol="ix").fit(ties.select(F.col("a").alias("handle")))
-    ia = index.transform(ties.withColumnRenamed("a", "handle")).withColumnRenamed("ix", "u").withColumnRenamed(
-        "handle", "a"
-    )
-    ib = index.transform(ia.withColumnRenamed("b", "handle")).withColumnRenamed("ix", "v")
-    ratings = ib.select(F.col("u").cast("int"), F.col("v").cast("int"), "w")
+    space = Workspace(posts.sparkSession, "accounts")
+    ties = space.store(ties)
+    numbers = space.store(numbered(space.store(ties.select(F.col("a").alias("handle")).distinct())))
+    ratings = ties.join(numbers.select(F.col("handle").alias("a"), F.col("number").alias("u")), "a").join(
+        numbers.select(F.col("handle").alias("b"), F.col("number").alias("v")), "b"
+    ).select("u", "v", "w")
     als = ALS(rank=rank, implicitPrefs=True, alpha=10.0, regParam=0.05, maxIter=10, seed=seed,
               userCol="u", itemCol="v", ratingCol="w", coldStartStrategy="drop")
     model = als.fit(ratings)
-    names = IndexToString(inputCol="ix", outputCol="handle", labels=index.labels)
-    factors = model.userFactors.select(F.col("id").cast("double").alias("ix"), F.col("features").alias("embedding"))
-    return names.transform(factors).select("handle", "embedding")
+    factors = model.userFactors.select(F.col("id").alias("number"), F.col("features").alias("embedding"))
+    return factors.join(numbers, "number").select("handle", "embedding")
 
 
 def author_mention_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

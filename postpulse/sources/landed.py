@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructType
 
-# Fields of a landed post record that the reports read.
+# Fields of a landed post record that the reports read, unless a caller asks for others.
 RECORD_SCHEMA = "id BIGINT, date STRING, content STRING, user STRUCT<username: STRING>"
 
 # Empty or white space only: ASCII and Unicode spaces, separators and
@@ -28,34 +29,52 @@ def is_blank(line: Column) -> Column:
     return line.rlike(_BLANK)
 
 
+def _as_array(line: Column) -> Column:
+    """The line as the only value of a JSON array; null if text before or after it spoils the array."""
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+
+
 def is_json_object(line: Column) -> Column:
-    """True when the text is one valid JSON object."""
-    return F.json_object_keys(line).isNotNull()
+    """True when the text is one valid JSON object and nothing else."""
+    values = _as_array(line)
+    only = F.try_variant_get(values, "$[1]", "variant").isNull()
+    return F.coalesce(F.schema_of_variant(values).startswith("ARRAY<OBJECT<") & only, F.lit(False))
+
+
+def _typed(value: Column, values: Column, path: str, kind: DataType) -> Column:
+    """A parsed value in which text fields are null unless the JSON holds a string there."""
+    if isinstance(kind, StructType):
+        fields = [_typed(value[f.name], values, f"{path}['{f.name}']", f.dataType).alias(f.name) for f in kind]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, StringType):
+        return F.when(F.schema_of_variant(F.try_variant_get(values, path, "variant")) == "STRING", value)
+    return value
 
 
-def parse_record(line: Column) -> Column:
-    """The record fields of a line as a struct; fields that are absent, of
+def parse_record(line: Column, schema: str = RECORD_SCHEMA) -> Column:
+    """The fields of ``schema`` of a line as a struct; fields that are absent, of
     another type or in a malformed line are null."""
-    return F.from_json(line, RECORD_SCHEMA)
+    kind = StructType.fromDDL(schema)
+    return F.when(is_json_object(line), _typed(F.from_json(line, kind), _as_array(line), "$[0]", kind))
 
 
 def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the JSON Lines files in ``folder``, as ``line``.
 
-    The folder is read as one dataset, so a streaming sink's commit log is
-    honoured (files of uncommitted batches are skipped) and result tables
-    stored in ``<folder>/output`` are not taken for input.
+    Only text and JSON files count, at any depth, so the folders of landed
+    batches and result tables under ``<folder>/output`` do not get in the way.
     """
-    return spark.read.text(folder).select(F.col("value").alias("line"))
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.{txt,json,jsonl}")
+    return reader.text(folder).select(F.col("value").alias("line"))
 
 
-def records_of(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Post-shaped records ``(id, date, user, content)`` from non-blank lines."""
+def records_of(lines: DataFrame, line_col: str = "line", schema: str = RECORD_SCHEMA) -> DataFrame:
+    """The fields of ``schema`` from non-blank lines, by default ``(id, date, content, user)``."""
     text = strip_line_end(F.col(line_col))
-    kept = lines.where(~is_blank(text)).select(parse_record(text).alias("r"))
-    return kept.select("r.id", "r.date", "r.user", "r.content")
+    kept = lines.where(~is_blank(text)).select(parse_record(text, schema).alias("r"))
+    return kept.select("r.*")
 
 
-def read_landed_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_landed_records(spark: SparkSession, folder: str, schema: str = RECORD_SCHEMA) -> DataFrame:
     """Records of a landed JSON Lines folder, malformed lines included as null records."""
-    return records_of(read_landed_lines(spark, folder))
+    return records_of(read_landed_lines(spark, folder), schema=schema)

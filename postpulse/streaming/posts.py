@@ -53,9 +53,11 @@ def stream_daily_counts_late_cutoff(
     hold = allowed_hours + 48
     day = post_day("date")
     rows = stream.select(day.alias("date"), "landed_at").where(F.col("date").isNotNull())
-    allowed = F.expr(f"INTERVAL {allowed_hours} HOURS")
-    day_deadline = F.to_timestamp(F.date_add(F.col("date"), 1)) + allowed
-    landing_deadline = F.to_timestamp(F.date_add(F.to_date(F.col("landed_at")), 1)) + allowed
+    # Days are counted in UTC from 1970, so that the session's time zone plays no part.
+    landing_day = F.floor(F.unix_seconds("landed_at") / 86400)
+    day_deadline, landing_deadline = (
+        F.timestamp_seconds((number + 1) * 86400 + allowed_hours * 3600) for number in (F.unix_date("date"), landing_day)
+    )
     too_late = F.col("landed_at") > day_deadline
     keyed = rows.select(
         "date",
