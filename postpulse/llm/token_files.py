@@ -69,9 +69,10 @@ def document_lengths(blocks: DataFrame, separator: int) -> DataFrame:
     stitched = found.select("path", "begin", "marks").join(known, ["path", "begin"])
     stops = F.concat("marks", open_end)
     starts = F.concat(F.array("start"), F.transform("marks", lambda m: m + 1))
-    each = stitched.select("path", "before", F.size("marks").alias("n"), starts.alias("starts"), F.posexplode(stops).alias("i", "stop"))
-    start = F.element_at("starts", F.col("i") + 1)
-    return each.select(
-        "path", (F.col("before") + F.col("i")).alias("document"), start.alias("start"), (F.col("stop") - start).alias("tokens"),
+    spans = F.zip_with(stops, starts, lambda stop, start: F.struct(start.alias("start"), stop.alias("stop")))
+    each = stitched.select("path", "before", F.size("marks").alias("n"), F.posexplode(spans).alias("i", "span"))
+    # The text after a block's last separator goes on in the next block and is counted there.
+    return each.where("span.stop IS NOT NULL").select(
+        "path", (F.col("before") + F.col("i")).alias("document"), "span.start", (F.col("span.stop") - F.col("span.start")).alias("tokens"),
         (F.col("i") < F.col("n")).alias("closed"),
     )
