@@ -1,23 +1,21 @@
-"""Near-duplicate posts by different accounts, via MinHash LSH with exact verification.
+"""Near-duplicate posts by different accounts: an exact similarity join with prefix filtering.
 
 Words are the lower-cased content split at white space; shingles are the runs
 of three consecutive words (a text under three words is one shingle of all
 its words). Two posts are near duplicates when the Jaccard index of their
 shingle sets is at least the threshold.
 
-The plan stays output-sensitive:
+The join finds every such pair without comparing all texts:
 
 1. Posts with an identical shingle set are grouped into one *text* (keyed by
-   a hash of the sorted set), so copy-paste campaigns do not multiply LSH work.
-2. Each text gets a MinHash signature: one grouped aggregate of ``min`` over
-   seeded hashes of its shingles, all in generated code;
-   ``bands`` x ``rows`` hashes give a candidate probability of
-   1 - (1 - s^rows)^bands for similarity s (about 0.9996 at s = 0.8 with 20 x 5).
-3. Texts sharing a band key become candidate pairs; every candidate is
-   verified with the exact Jaccard index on the shingle arrays, so no false
-   pair is returned.
+   a hash of the sorted set), so copy-paste campaigns do not multiply its work.
+2. The shingles of a text are ordered from rare to common. Two sets of
+   similarity t or more share one of their first n - ceil(t * n) + 1 shingles,
+   so only these rare ones are joined. Phrases that many posts share are left
+   out of the join, unless the texts hold little else.
+3. Every candidate is verified with the exact Jaccard index of the shingle sets.
 4. Verified text pairs, and each text with itself (similarity 1), are expanded
-   to post pairs with different authors.
+   author by author, so posts of one author are never paired with each other.
 """
 
 from __future__ import annotations
@@ -27,8 +25,12 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.text import SPACE_CLASS
 from postpulse.plans.posts import current_posts
+from postpulse.session import Workspace
 from postpulse.sources.tables import tweets
 
+#: Posts of one author with one text that are kept together in a row.
+IDS_PER_ROW = 1000
+
 
 def words_of(content) -> F.Column:
     """The lower-cased words of a text: pieces between white space, empty ones dropped."""
@@ -53,54 +55,61 @@ def shingles(words) -> F.Column:
     return F.when(n == 0, F.lit(None)).when(n < 3, whole).otherwise(F.array_sort(F.array_distinct(runs)))
 
 
-def near_duplicate_posts_of(
-    posts: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 5, seed: int = 11
-) -> DataFrame:
-    """Pairs ``(id_a, id_b, similarity)`` of current posts by different authors, ``id_a < id_b``."""
+def similar_sets(texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``(a, b, similarity)``, ``a < b``, of the different shingle sets in ``(text_key, sh)``."""
+    tokens = texts.select("text_key", F.size("sh").alias("n"), F.explode("sh").alias("s")).select(
+        "text_key", "n", F.xxhash64("s").alias("token")
+    )
+    shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    ranked = tokens.join(shared, "token", "left").groupBy("text_key", "n").agg(
+        F.array_sort(F.collect_list(F.struct(F.coalesce("texts", F.lit(1)).alias("texts"), "token"))).alias("ranked")
+    )
+    # The small margin keeps a product such as 0.8 * 15 from being rounded up past its whole value.
+    rare = F.col("n") - F.ceil(threshold * F.col("n") - 1e-9) + 1
+    first = ranked.select("text_key", "n", F.explode(F.slice("ranked", F.lit(1), rare.cast("int"))).alias("t"))
+    first = first.where("t.texts > 1").select("text_key", "n", "t.token")
+    left, right = (first.select(F.col("text_key").alias(k), F.col("n").alias(f"n{k}"), "token") for k in "ab")
+    close = F.least("na", "nb") >= threshold * F.greatest("na", "nb") - 1e-9
+    candidates = left.join(right, "token").where((F.col("a") < F.col("b")) & close).select("a", "b").distinct()
+
+    sets_a, sets_b = (texts.select(F.col("text_key").alias(k), F.col("sh").alias(f"s{k}")) for k in "ab")
+    common = F.size(F.array_intersect("sa", "sb"))
+    pairs = candidates.join(sets_a, "a").join(sets_b, "b").select(
+        "a", "b", (common / (F.size("sa") + F.size("sb") - common)).alias("similarity")
+    )
+    return pairs.where(F.col("similarity") >= threshold)
+
+
+def near_duplicate_posts_of(posts: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Pairs ``(id_a, id_b, similarity)`` of current posts by different authors, ``id_a < id_b``.
+
+    Posts without an id, author or words take no part.
+    """
     current = current_posts(posts.select("id", F.col("user.id").alias("user_id"), "content", "landed_at", "archive"))
-    worded = current.where(F.col("user_id").isNotNull() & F.col("content").isNotNull()).select(
+    worded = current.where("id IS NOT NULL AND user_id IS NOT NULL AND content IS NOT NULL").select(
         "id", "user_id", words_of(F.col("content")).alias("words")
     )
+    space = Workspace(posts.sparkSession, "near-duplicates")
     docs = worded.select("id", "user_id", shingles(F.col("words")).alias("sh")).where(F.col("sh").isNotNull())
-    docs = docs.withColumn("text_key", F.sha2(F.array_join("sh", "\n"), 256))
-    members = docs.select("text_key", "id", "user_id")
-    texts = docs.groupBy("text_key").agg(F.first("sh").alias("sh"))
-
-    hashes = bands * rows
-    flat = texts.select("text_key", F.explode("sh").alias("s"))
-    minima = flat.groupBy("text_key").agg(
-        *[F.min(F.xxhash64("s", F.lit(i), F.lit(seed))).alias(f"h{i}") for i in range(hashes)]
-    )
-    band_keys = minima.select(
-        "text_key",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"h{b * rows + j}") for j in range(rows)]).alias("key"))
-                    for b in range(bands)
-                ]
-            )
-        ).alias("bk"),
-    ).select("text_key", "bk.band", "bk.key")
-    left = band_keys.select(F.col("text_key").alias("a"), "band", "key")
-    right = band_keys.select(F.col("text_key").alias("b"), "band", "key")
-    candidates = left.join(right, ["band", "key"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
-
-    sa = texts.select(F.col("text_key").alias("a"), F.col("sh").alias("sa"))
-    sb = texts.select(F.col("text_key").alias("b"), F.col("sh").alias("sb"))
-    jaccard = F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))
-    similar = candidates.join(sa, "a").join(sb, "b").select("a", "b", jaccard.alias("similarity")).where(
-        F.col("similarity") >= threshold
-    )
+    docs = space.store(docs.withColumn("text_key", F.sha2(F.array_join("sh", "\n"), 256)))
+    texts = space.store(docs.groupBy("text_key").agg(F.first("sh").alias("sh")))
+
     same_text = texts.select(F.col("text_key").alias("a"), F.col("text_key").alias("b"), F.lit(1.0).alias("similarity"))
-    text_pairs = similar.unionByName(same_text)
-
-    ma = members.select(F.col("text_key").alias("a"), F.col("id").alias("ia"), F.col("user_id").alias("ua"))
-    mb = members.select(F.col("text_key").alias("b"), F.col("id").alias("ib"), F.col("user_id").alias("ub"))
-    pairs = text_pairs.join(ma, "a").join(mb, "b").where((F.col("ua") != F.col("ub")) & (F.col("ia") != F.col("ib")))
-    return pairs.select(
-        F.least("ia", "ib").alias("id_a"), F.greatest("ia", "ib").alias("id_b"), "similarity"
-    ).distinct()
+    text_pairs = similar_sets(texts, threshold).unionByName(same_text)
+
+    author = ["text_key", "user_id"]
+    rows = F.ceil(F.count(F.lit(1)) / IDS_PER_ROW).alias("rows")
+    split = docs.select(*author, "id").join(docs.groupBy(*author).agg(rows), author)
+    members = split.groupBy(*author, F.pmod(F.xxhash64("id"), "rows").alias("part")).agg(F.collect_list("id").alias("ids"))
+    of_a, of_b = (
+        members.select(F.col("text_key").alias(k), F.col("user_id").alias(f"u{k}"), F.col("ids").alias(f"i{k}")) for k in "ab"
+    )
+    once = F.when(F.col("a") == F.col("b"), F.col("ua") < F.col("ub")).otherwise(F.col("ua") != F.col("ub"))
+    authors = text_pairs.join(of_a, "a").join(of_b, "b").where(once)
+    pairs = authors.select("similarity", "ib", F.explode("ia").alias("x")).select("similarity", "x", F.explode("ib").alias("y"))
+    found = space.store(pairs.select(F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"), "similarity"))
+    space.drop(docs, texts)
+    return found
 
 
 def near_duplicate_posts(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:

@@ -4,7 +4,7 @@ table partitioned by posting day, and running daily counts.
 There is no transactional table format here, so every update rewrites whole
 partitions with dynamic partition overwrite: only partitions present in the
 new data are replaced, each by a complete new version. New partition contents
-are computed and checkpointed before anything is replaced, so a failure while
+are computed and stored aside before anything is replaced, so a failure while
 computing leaves the stored table as it was.
 """
 
@@ -16,15 +16,19 @@ from pyspark.sql.utils import AnalysisException
 
 from postpulse.functions import post_day
 from postpulse.plans.posts import current_posts
-from postpulse.session import cut_lineage, scratch_path
+from postpulse.session import Workspace, cut_lineage, scratch_path
 from postpulse.sources.tables import tweets
 
-STORE_BUCKETS = 64
+#: Low bits of a post id that one partition of the store spans. Ids count
+#: milliseconds above their lowest 22 bits, so 50 bits are about three days.
+ID_RANGE_BITS = 50
 
 
 def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Replace the partitions that ``df`` holds; each is written by one task, a large one by several."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)
@@ -40,30 +44,38 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 # -- deduplicated store merged by id -----------------------------------------
 
-def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
+def _with_range(df: DataFrame) -> DataFrame:
+    return df.withColumn("id_range", F.shiftright("id", ID_RANGE_BITS))
 
 
-def create_store(posts: DataFrame, path: str, buckets: int = STORE_BUCKETS) -> None:
-    """Write the current version of every post to ``path``, partitioned by a hash bucket of the id."""
-    _with_bucket(current_posts(posts), buckets).write.mode("overwrite").partitionBy("bucket").parquet(path)
+def create_store(posts: DataFrame, path: str) -> None:
+    """Write the current version of every post to ``path``, partitioned by ranges of the id."""
+    current = _with_range(current_posts(posts)).hint("rebalance", "id_range")
+    current.write.mode("overwrite").partitionBy("id_range").parquet(path)
 
 
-def merge_into_store(spark: SparkSession, path: str, batch: DataFrame, buckets: int = STORE_BUCKETS) -> DataFrame:
+def merge_into_store(spark: SparkSession, path: str, batch: DataFrame) -> DataFrame:
     """Merge a landed batch into the store at ``path`` by id, in place.
 
     New ids are inserted; a stored post is replaced when the batch holds a
     version landed later (latest ``landed_at``, then greatest ``archive``).
-    Only the id buckets the batch touches are read and rewritten, and the
-    batch's repeats collapse to one version, so no id appears twice and
-    merging the same batch again changes nothing. Returns the stored table.
+    Ids follow posting time, so a batch of recent posts reads and rewrites only
+    the few ranges it touches. Its repeats collapse to one version, so no id
+    appears twice and merging the same batch again changes nothing. Returns the
+    stored table.
     """
-    incoming = _with_bucket(current_posts(batch), buckets)
-    touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
+    space = Workspace(spark, "merge")
+    incoming = space.store(_with_range(current_posts(batch)))
+    touched = [r[0] for r in incoming.select("id_range").distinct().collect()]  # at most one per three days of posts
     if touched:
-        stored = spark.read.parquet(path).where(F.col("bucket").isin(touched))
-        merged = current_posts(stored.unionByName(incoming.select(*stored.columns)))
-        _overwrite_partitions(cut_lineage(merged), path, "bucket")
+        is_touched = F.col("id_range").isin([t for t in touched if t is not None])
+        if None in touched:
+            is_touched = is_touched | F.col("id_range").isNull()
+        stored = spark.read.parquet(path).where(is_touched)
+        merged = space.store(current_posts(stored.unionByName(incoming)))
+        _overwrite_partitions(merged, path, "id_range")
+        space.drop(merged)
+    space.drop(incoming)
     return spark.read.parquet(path)
 
 
@@ -83,12 +95,13 @@ def write_tweets_by_day_of(posts: DataFrame, path: str) -> DataFrame:
     from the written table.
     """
     spark = posts.sparkSession
-    current = current_posts(posts).withColumn("day", post_day("date"))
+    space = Workspace(spark, "posts-by-day")
+    current = space.store(current_posts(posts).withColumn("day", post_day("date")))
     _overwrite_partitions(current, path, "day")
-    written_days = current.select("day").distinct()
-    table = spark.read.parquet(path)
-    counts = table.groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
-    return counts.join(written_days, counts["day"].eqNullSafe(written_days["day"]), "left_semi")
+    written = space.store(current.select("day").distinct())
+    space.drop(current)
+    counts = spark.read.parquet(path).groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.join(written, counts["day"].eqNullSafe(written["day"]), "left_semi")
 
 
 def write_tweets_by_day(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -97,43 +110,37 @@ def write_tweets_by_day(spark: SparkSession, data_dir: str, path: str | None = N
 
 # -- running daily counts -----------------------------------------------------
 
-def apply_daily_count_batches(spark: SparkSession, path: str, batches: DataFrame) -> DataFrame:
-    """Add landed batches to the running daily post counts stored at ``path``.
+def daily_counts_by_batch(posts: DataFrame) -> DataFrame:
+    """Posts per UTC day of every landed archive, as ``(batch, date, posts)``.
 
-    ``batches`` holds post rows with a ``batch`` column naming the batch each
-    row belongs to. Every day partition stores its count and the names of the
-    batches already counted in it; a batch already counted for a day is
-    skipped there, so re-applying a batch after a restart counts nothing
-    twice. Only the days the batches touch are read and rewritten. Returns
-    the table as ``(date, posts)``.
+    ``batch`` is the archive's earliest landing time and its name; batches sort in landing order.
     """
-    per_day = (
-        batches.select("batch", post_day("date").alias("date"))
-        .where(F.col("date").isNotNull())
-        .groupBy("date", "batch")
-        .agg(F.count(F.lit(1)).alias("n"))
+    per_day = posts.groupBy("archive", post_day("date").alias("date")).agg(
+        F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("posts")
     )
-    touched = [r[0] for r in per_day.select("date").distinct().collect()]
+    first = per_day.groupBy(F.col("archive").alias("name")).agg(F.min("landed_at").alias("first_landed"))
+    named = per_day.where(F.col("date").isNotNull()).join(first, F.col("archive").eqNullSafe(F.col("name")))
+    return named.select(F.struct("first_landed", "archive").alias("batch"), "date", "posts")
+
+
+def apply_daily_counts(spark: SparkSession, path: str, batches: DataFrame) -> DataFrame:
+    """Add batches of ``(batch, date, posts)`` to the running daily post counts stored at ``path``.
+
+    Batches must be applied in order; one call takes one or several. Every day
+    stores its count and the last batch counted in it, and skips batches up to
+    that one. Applying a batch again after a restart therefore counts nothing
+    twice, even if the stop came between two days. Only the days that
+    the batches touch are read and rewritten. Returns ``(date, posts)``.
+    """
+    touched = [r[0] for r in batches.select("date").distinct().collect()]
+    stored = _read_or_none(spark, path)
+    if stored is None:
+        stored = batches.select("posts", F.col("batch").alias("last"), "date").limit(0)
     if touched:
-        stored = _read_or_none(spark, path)
-        if stored is None:
-            stored = spark.createDataFrame([], "posts BIGINT, batches ARRAY<STRING>, date DATE")
-        old = stored.where(F.col("date").isin(touched)).select("date", "posts", "batches")
-        fresh = per_day.join(
-            old.select("date", F.explode("batches").alias("batch")), ["date", "batch"], "left_anti"
-        ).groupBy("date").agg(F.sum("n").alias("add"), F.collect_set("batch").alias("new_batches"))
-        updated = old.join(fresh, "date", "full").select(
-            (F.coalesce("posts", F.lit(0)) + F.coalesce("add", F.lit(0))).cast("long").alias("posts"),
-            F.array_union(
-                F.coalesce("batches", F.array().cast("array<string>")),
-                F.coalesce("new_batches", F.array().cast("array<string>")),
-            ).alias("batches"),
-            "date",
-        )
-        _overwrite_partitions(cut_lineage(updated), path, "date")
-    return daily_counts_table(spark, path)
-
-
-def daily_counts_table(spark: SparkSession, path: str) -> DataFrame:
-    """The running daily counts as ``(date, posts)``."""
-    return spark.read.parquet(path).select("date", "posts")
+        old = stored.where(F.col("date").isin(touched)).select("posts", "last", "date")
+        fresh = batches.join(old.select("date", "last"), "date", "left").where("last IS NULL OR batch > last")
+        added = fresh.select("posts", F.col("batch").alias("last"), "date")
+        updated = old.unionByName(added).groupBy("date").agg(F.sum("posts").alias("posts"), F.max("last").alias("last"))
+        _overwrite_partitions(cut_lineage(updated.select("posts", "last", "date")), path, "date")
+        stored = spark.read.parquet(path)
+    return stored.select("date", "posts")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import emojis, mentions, post_day, post_instant
 from postpulse.operators import top_k
-from postpulse.streaming.sinks import changelog_sink, latest_per_key, read_changelog, run_to_end, write_batch
+from postpulse.streaming.sinks import changelog_sink, read_batches, read_latest, run_to_end, write_batch
 
 
 def post_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
@@ -25,14 +25,19 @@ def post_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger:
     )
 
 
+def _published(counts: DataFrame, result: str, checkpoint: str, schema: str, keys: list[str]) -> DataFrame:
+    """Run a query that updates one row per key, and return the newest row of every key."""
+    sink = changelog_sink(result, keys)
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    return read_latest(counts.sparkSession, result, schema, keys)
+
+
 def stream_daily_counts(stream: DataFrame, result: str, checkpoint: str) -> DataFrame:
     """Daily post counts kept in checkpointed aggregation state; every update of
     a day's count is published, and the result is the latest count per day."""
     days = stream.select(post_day("date").alias("date")).where(F.col("date").isNotNull())
     counts = days.groupBy("date").agg(F.count(F.lit(1)).alias("posts"))
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(changelog_sink(result)), checkpoint)
-    spark = stream.sparkSession
-    return latest_per_key(read_changelog(spark, result, "date DATE, posts BIGINT"), ["date"])
+    return _published(counts, result, checkpoint, "date DATE, posts BIGINT", ["date"])
 
 
 def stream_daily_counts_late_cutoff(
@@ -67,10 +72,8 @@ def stream_daily_counts_late_cutoff(
     counts = keyed.groupBy("date", "deadline").agg(
         F.count_if(~F.col("late")).alias("posts"), F.count_if("late").alias("dropped")
     )
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(changelog_sink(result)), checkpoint)
-    spark = stream.sparkSession
-    changes = read_changelog(spark, result, "date DATE, deadline TIMESTAMP, posts BIGINT, dropped BIGINT")
-    latest = latest_per_key(changes, ["date", "deadline"])
+    schema = "date DATE, deadline TIMESTAMP, posts BIGINT, dropped BIGINT"
+    latest = _published(counts, result, checkpoint, schema, ["date", "deadline"])
     per_day = latest.groupBy("date").agg(
         F.sum("posts").cast("long").alias("posts"), F.sum("dropped").cast("long").alias("dropped")
     )
@@ -80,9 +83,7 @@ def stream_daily_counts_late_cutoff(
 def _token_counts_stream(stream: DataFrame, tokens, name: str, result: str, checkpoint: str) -> DataFrame:
     flat = stream.select(F.explode(tokens).alias(name))
     counts = flat.groupBy(name).agg(F.count(F.lit(1)).alias("count"))
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(changelog_sink(result)), checkpoint)
-    spark = stream.sparkSession
-    return latest_per_key(read_changelog(spark, result, f"{name} STRING, count BIGINT"), [name])
+    return _published(counts, result, checkpoint, f"{name} STRING, count BIGINT", [name])
 
 
 def stream_top_emojis(stream: DataFrame, result: str, checkpoint: str, k: int = 10) -> DataFrame:
@@ -103,32 +104,30 @@ def stream_hourly_mention_counts(stream: DataFrame, result: str, checkpoint: str
     counts = rows.where(F.col("t").isNotNull()).groupBy(F.window("t", "1 hour"), "username").agg(
         F.count(F.lit(1)).alias("count")
     ).select(F.col("window.start").alias("window_start"), "username", "count")
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(changelog_sink(result)), checkpoint)
-    spark = stream.sparkSession
-    changes = read_changelog(spark, result, "window_start TIMESTAMP, username STRING, count BIGINT")
-    return latest_per_key(changes, ["window_start", "username"])
+    schema = "window_start TIMESTAMP, username STRING, count BIGINT"
+    return _published(counts, result, checkpoint, schema, ["window_start", "username"])
 
 
 def stream_dedupe_tweets(stream: DataFrame, result: str, checkpoint: str) -> DataFrame:
     """Pass each post id on once: the first row seen, in ``landed_at`` then ``archive`` order.
 
-    Every micro-batch is reduced to its earliest row per id, then anti-joined
-    with the ids already emitted (the sink table itself, minus this batch's
-    own partition, so a replayed batch sees the same history). The sink is
-    the memory of seen ids, so it survives restarts with the checkpoint.
+    The seen ids are keyed streaming state, so a micro-batch only touches the
+    ids it holds and never reads what was emitted before. ``current_timestamp``
+    is the start time of the micro-batch, which the checkpoint remembers and a
+    replay repeats: an id is new if it was first seen in the batch that saw it last.
     """
+    row = F.struct("id", "landed_at", "archive", "likeCount")
+    timed = stream.select("id", row.alias("row"), F.current_timestamp().alias("seen"))
+    ids = timed.groupBy("id").agg(
+        F.min_by("row", F.struct("row.landed_at", "row.archive")).alias("row"),
+        F.min("seen").alias("first_seen"),
+        F.max("seen").alias("last_seen"),
+    )
+    new = ids.where("first_seen = last_seen").select("row.*")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = batch.groupBy("id").agg(
-            F.min_by(F.struct("id", "landed_at", "archive", "likeCount"), F.struct("landed_at", "archive")).alias("r")
-        ).select("r.*")
-        seen = read_changelog(spark, result, "id BIGINT, landed_at TIMESTAMP, archive STRING, likeCount BIGINT")
-        seen = seen.where(F.col("batch_id") < batch_id).select("id")
-        write_batch(first.join(seen, "id", "left_anti"), result, batch_id)
-
-    rows = stream.select("id", "landed_at", "archive", "likeCount")
-    run_to_end(rows.writeStream.foreachBatch(emit), checkpoint)
-    spark = stream.sparkSession
-    out = read_changelog(spark, result, "id BIGINT, landed_at TIMESTAMP, archive STRING, likeCount BIGINT")
-    return out.select("id", "landed_at", "archive", "likeCount")
+        write_batch(batch, result, batch_id)
+
+    run_to_end(new.writeStream.outputMode("update").foreachBatch(emit), checkpoint)
+    schema = "id BIGINT, landed_at TIMESTAMP, archive STRING, likeCount BIGINT"
+    return read_batches(stream.sparkSession, result, schema).drop("batch_id")

@@ -3,6 +3,8 @@ the batch reports over the whole table."""
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -25,13 +27,11 @@ def test_merge_equals_dedupe_and_is_idempotent(spark, mid_dir):
     store.create_store(posts.where(F.col("landed_at") < cutoff), path)
     batch = posts.where(F.col("landed_at") >= cutoff)
     first = store.upsert_tweet_store_of(path, batch).collect()
-    again = store.upsert_tweet_store_of(path, batch).collect()
+    whole = spark.read.parquet(path).collect()
+    again = store.merge_into_store(spark, path, batch).collect()
     want = dedupe_tweets(spark, mid_dir).select("id", "likeCount", "archive", "landed_at").collect()
-    def key(r):
-        return (r["id"], r["archive"], str(r["landed_at"]))
-
     assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, want), key=repr)
-    assert sorted(map(key, again)) == sorted(map(key, first))
+    assert sorted(map(repr, again)) == sorted(map(repr, whole))
     assert len({r["id"] for r in first}) == len(first)
 
 
@@ -52,12 +52,30 @@ def test_write_by_day_rows_sum_to_distinct_ids(spark, odd_dir):
 
 
 def test_running_counts_match_batch_counts_after_replays(spark, mid_dir):
-    posts = tweets(spark, mid_dir).withColumn("batch", F.col("archive"))
+    counts = store.daily_counts_by_batch(tweets(spark, mid_dir)).cache()
     path = _fresh("counts")
-    archives = [r[0] for r in posts.select("batch").distinct().orderBy("batch").collect()]
-    halves = [archives[: len(archives) // 2], archives[len(archives) // 2:]]
-    for part in halves + halves[:1]:
-        result = store.apply_daily_count_batches(spark, path, posts.where(F.col("batch").isin(part)))
+    middle = counts.agg(F.percentile_approx("batch.first_landed", 0.5)).first()[0]
+    early = F.col("batch.first_landed") <= F.lit(middle)
+    for part in (early, early, ~early, early):
+        result = store.apply_daily_counts(spark, path, counts.where(part))
     got = sorted(map(tuple, result.collect()))
     want = sorted(map(tuple, daily_post_counts(spark, mid_dir).collect()))
+    counts.unpersist()
     assert got == want
+
+
+def test_a_merge_rewrites_only_the_id_ranges_it_touches(spark):
+    def posts(rows):
+        return spark.createDataFrame(rows, "id BIGINT, landed_at TIMESTAMP, archive STRING, likeCount BIGINT")
+
+    def files():
+        return {name: os.stat(name).st_mtime_ns for name in glob.glob(f"{path}/*/*.parquet")}
+
+    day = dt.datetime(2023, 3, 1)
+    later = day + dt.timedelta(days=1)
+    path, step = _fresh("ranges"), 1 << store.ID_RANGE_BITS
+    store.create_store(posts([(1, day, "a", 1), (step, day, "a", 1), (None, day, "a", 1)]), path)
+    before = files()
+    merged = store.merge_into_store(spark, path, posts([(step, later, "b", 2), (None, later, "b", 3), (None, day, "b", 4)]))
+    assert {(r["id"], r["likeCount"]) for r in merged.collect()} == {(1, 1), (step, 2), (None, 3)}
+    assert [p for p in before if before[p] == files().get(p)] == [p for p in before if "id_range=0/" in p]

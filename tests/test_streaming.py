@@ -7,6 +7,8 @@ import tempfile
 import time
 import zipfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from postpulse.plans.days import daily_post_counts
@@ -15,6 +17,7 @@ from postpulse.sources.archives import expand_archives, scan_archives
 from postpulse.sources.tables import tweets
 from postpulse.streaming import landing as landing_stream
 from postpulse.streaming import posts as post_streams
+from postpulse.streaming.sinks import SNAPSHOT_EVERY, changelog_sink, latest_per_key, read_latest
 
 
 def _posts_in_files(spark, data_dir, parts=6):
@@ -52,7 +55,20 @@ def test_stream_dedupe_emits_each_id_once(spark, mid_dir):
     assert wrong.count() == 0
 
 
-def test_landing_stream_resumes_after_stop(spark):
+def test_changelog_readers_start_at_the_last_full_copy(spark):
+    path, keys = _scratch("log"), ["k"]
+    sink = changelog_sink(path, keys)
+    last = 2 * SNAPSHOT_EVERY + 2
+    for number in range(last):
+        sink(spark.createDataFrame([(number % 7, number), (100 + number, number)], "k INT, v INT"), number)
+    want = {**{n % 7: n for n in range(last)}, **{100 + n: n for n in range(last)}}
+    everything = spark.read.parquet(path)
+    assert {r["k"]: r["v"] for r in read_latest(spark, path, "k INT, v INT", keys).collect()} == want
+    recent = everything.where(everything.batch_id >= 2 * SNAPSHOT_EVERY - 1)
+    assert {r["k"]: r["v"] for r in latest_per_key(recent, keys).collect()} == want
+
+
+def test_landing_stream_resumes_after_stop(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="postpulse-drop-")
     for i in range(4):
         path = os.path.join(root, f"d{i}", f"a{i}.zip")
@@ -61,10 +77,16 @@ def test_landing_stream_resumes_after_stop(spark):
             archive.writestr("p.json", "".join(f'{{"id": {i * 10 + j}}}\n' for j in range(5)))
         os.utime(path, (time.time() - 50 + i, time.time() - 50 + i))
     landing, ckpt = _scratch("landed"), _scratch("ckpt")
-    first = landing_stream.start_landing_stream(spark, root, landing, ckpt)
-    while first.isActive and first.lastProgress is None:
-        time.sleep(0.05)
-    first.stop()
+    write = landing_stream.write_batch
+
+    def stopped(lines, path, batch_id, fmt="parquet"):
+        if batch_id == 1 and fmt == "parquet":
+            raise RuntimeError("stopped between the two writes of a batch")
+        write(lines, path, batch_id, fmt)
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(landing_stream, "write_batch", stopped)
+        landing_stream.land_new_archives(spark, root, landing, ckpt, max_files_per_trigger=1)
     done = landing_stream.land_new_archives(spark, root, landing, ckpt)
     again = landing_stream.land_new_archives(spark, root, landing, ckpt)
     want = expand_archives(scan_archives(spark, root)).select("line").collect()
