@@ -9,7 +9,7 @@ when nothing changes any more.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.session import Workspace
@@ -62,6 +62,34 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return out.select("node", F.coalesce("component", "node").alias("component"))
 
 
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """The greatest k for every node such that the k-core holds it: ``(node, neighbours, core)``.
+
+    ``edges`` has ``src`` and ``dst`` and is taken as undirected; loops don't
+    count. Every node starts with its number of neighbours and takes, round by
+    round, the greatest h such that h neighbours have h or more. The values only
+    fall, and end at the core numbers (Lü et al., "The H-index of a network
+    node and its relation to degree and coreness", 2016). Neighbours of equal
+    value are counted before the ranking, so a hub has few rows in it.
+    """
+    space = Workspace(edges.sparkSession, "cores")
+    one_way = edges.where("src != dst").select("src", "dst")
+    both = space.store(one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
+    degrees = space.store(both.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("neighbours")))
+    cores = space.store(degrees.select("node", F.col("neighbours").alias("core")))
+    from_the_top = Window.partitionBy("src").orderBy(F.desc("core"))
+    total, before = cores.agg(F.sum("core")).first()[0], None
+    while total != before:
+        near = both.join(cores.withColumnRenamed("node", "dst"), "dst").groupBy("src", "core").count()
+        reached = near.select("src", F.least("core", F.sum("count").over(from_the_top)).alias("h"))
+        lower = space.store(reached.groupBy(F.col("src").alias("node")).agg(F.max("h").alias("core")))
+        space.drop(cores)
+        cores, before, total = lower, total, lower.agg(F.sum("core")).first()[0]
+    result = space.store(degrees.join(cores, "node"))
+    space.drop(both, degrees, cores)
+    return result
+
+
 def page_rank(
     nodes: DataFrame,
     edges: DataFrame,

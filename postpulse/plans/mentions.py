@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from postpulse.functions import handle_of, mentions
 from postpulse.functions.reference_sql import MENTION
 from postpulse.operators import token_tallies
-from postpulse.operators.graph import connected_components, page_rank, walk_to_roots
+from postpulse.operators.graph import connected_components, core_numbers, page_rank, walk_to_roots
 from postpulse.plans.posts import current_posts
 from postpulse.sources.tables import tweets
 
@@ -132,6 +132,22 @@ def mention_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return mention_pagerank_of(tweets(spark, data_dir))
 
 
+def mention_core_accounts_of(posts: DataFrame) -> DataFrame:
+    """How deep every handle sits in the mention graph: ``(handle, neighbours, core)``.
+
+    Handles are neighbours if either mentions the other. ``core`` is 0 for a handle without neighbours.
+    """
+    edges = mention_edges_of(posts).select(F.col("source").alias("src"), F.col("target").alias("dst"))
+    authors = posts.select(F.lower("user.username").alias("node")).where("node IS NOT NULL")
+    handles = authors.unionByName(edges.select(F.col("dst").alias("node"))).distinct()
+    depth = handles.join(core_numbers(edges), "node", "left").na.fill(0, ["neighbours", "core"])
+    return depth.withColumnRenamed("node", "handle")
+
+
+def mention_core_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mention_core_accounts_of(tweets(spark, data_dir))
+
+
 def reply_chains_of(posts: DataFrame) -> DataFrame:
     """Per distinct post id: the top of its reply chain, the depth, and whether
     the chain stops at a post whose parent is missing from the table."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from postpulse.operators.graph import connected_components, walk_to_roots
+from postpulse.operators.graph import connected_components, core_numbers, walk_to_roots
 
 
 def _components(nodes, edges):
@@ -43,3 +43,22 @@ def test_walk_to_roots_follows_chains(spark):
     df = spark.createDataFrame(links, "node bigint, parent bigint")
     got = {r["node"]: (r["top"], r["depth"]) for r in walk_to_roots(df).collect()}
     assert got == {1: (1, 0), 2: (1, 1), 3: (1, 2), 4: (1, 3), 5: (1, 4), 6: (6, 0), 7: (6, 1), 8: (1, 1)}
+
+
+def test_core_numbers_match_peeling(spark):
+    rng = random.Random(8)
+    edges = [(rng.randrange(40), rng.randrange(40)) for _ in range(150)] + [(50, n) for n in range(40)] + [(60, 60), (61, 62)]
+    near = {}
+    for a, b in edges:
+        if a != b:
+            near.setdefault(a, set()).add(b)
+            near.setdefault(b, set()).add(a)
+    left, want, k = {n: set(m) for n, m in near.items()}, {}, 0
+    while left:
+        node = min(left, key=lambda n: len(left[n]))
+        k = max(k, len(left[node]))
+        want[node] = (len(near[node]), k)
+        for other in left.pop(node):
+            left[other].discard(node)
+    got = core_numbers(spark.createDataFrame(edges, "src INT, dst INT")).collect()
+    assert {r["node"]: (r["neighbours"], r["core"]) for r in got} == want
