@@ -27,7 +27,10 @@ FIRST_DEPTH = 8
 
 
 def _blocks(vectors: DataFrame, shards: int) -> DataFrame:
-    """One row per shard and vector length, with its ids, vectors and query marks as binary columns."""
+    """One row per shard and vector length: its ids and vectors, and where the queries are, as binary columns.
+
+    The queries' own ids and vectors stand beside them, since only these travel to the other shards.
+    """
 
     def gather(batches):
         kept = [batch for batch in batches if batch.num_rows]
@@ -41,17 +44,21 @@ def _blocks(vectors: DataFrame, shards: int) -> DataFrame:
         for size in np.unique(sizes):
             own = np.flatnonzero(sizes == size)
             rows = flat[first[own, None] + np.arange(size)]
+            places = np.flatnonzero(asked[own])
             yield pa.RecordBatch.from_pydict(
                 {
                     "shard": pa.array([TaskContext.get().partitionId()], pa.int32()),
                     "size": pa.array([size], pa.int32()),
                     "ids": [ids[own].tobytes()],
                     "vectors": [rows.tobytes()],
-                    "asked": [asked[own].tobytes()],
+                    "places": [places.tobytes()],
+                    "query_ids": [ids[own][places].tobytes()],
+                    "queries": [rows[places].tobytes()],
                 }
             )
 
-    return vectors.repartition(shards).mapInArrow(gather, "shard INT, size INT, ids BINARY, vectors BINARY, asked BINARY")
+    schema = "shard INT, size INT, ids BINARY, vectors BINARY, places BINARY, query_ids BINARY, queries BINARY"
+    return vectors.repartition(shards).mapInArrow(gather, schema)
 
 
 class SortedLists:
@@ -129,19 +136,19 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
                 ids = np.frombuffer(row["query_ids"], np.int64)
                 queries = np.frombuffer(row["queries"], np.int64).reshape(len(ids), row["size"])
                 found = []
-                for place in np.flatnonzero(np.frombuffer(row["asked"], np.int8)):
+                for place, query_id, query in zip(np.frombuffer(row["places"], np.int64), ids, queries):
                     own = int(place) if row["query_shard"] == row["shard"] else None
-                    near, scores = lists.best(queries[place], k, own)
-                    found.append((np.full(len(near), place), np.full(len(near), ids[place]), lists.ids[near], scores.astype(np.int64)))
+                    near, scores = lists.best(query, k, own)
+                    found.append((np.full(len(near), place), np.full(len(near), query_id), lists.ids[near], scores.astype(np.int64)))
                 if found:
                     place, query, near, scores = (np.concatenate(x) for x in zip(*found))
                     shard = np.full(len(near), row["query_shard"], np.int32)
                     yield pa.RecordBatch.from_pydict({"shard": shard, "place": place, "query_id": query, "vec_id": near, "score": scores})
 
-    asking = blocks.select(
-        F.col("shard").alias("query_shard"), "size", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), "asked"
+    asking = blocks.where("length(places) > 0").select(
+        F.col("shard").alias("query_shard"), "size", "places", "query_ids", "queries"
     ).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    pairs = asking.join(blocks.drop("asked"), ["shard", "size"])
+    pairs = asking.join(blocks.select("shard", "size", "ids", "vectors"), ["shard", "size"])
     found = pairs.mapInArrow(search, "shard INT, place BIGINT, query_id BIGINT, vec_id BIGINT, score BIGINT")
     best_first = Window.partitionBy("shard", "place").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
