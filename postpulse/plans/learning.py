@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, NGram, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, NGram, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -73,11 +73,17 @@ def language_classifier(spark: SparkSession, data_dir: str, model_path: str | No
 
 # -- topics ------------------------------------------------------------------------
 
+#: Features that the words of the topic model are hashed to.
+TOPIC_FEATURES = 1 << 18
+
+
 def post_topic_clusters_of(posts: DataFrame, topics: int = 8, seed: int = 3) -> DataFrame:
     """LDA topics over all words, hashtags and emojis of current posts.
 
+    Words are hashed, so the model has the same size for any vocabulary.
+
     Returns ``(id, topic, weight, terms)``: the post's most likely topic, its
-    probability and that topic's ten heaviest terms.
+    probability and that topic's ten heaviest terms (fewer, or null, if it has no more).
     """
     current = current_posts(posts.select("id", "content", "landed_at", "archive"))
     texts = current.where(F.col("content").isNotNull()).select("id", "content", words_of(F.col("content")).alias("w"))
@@ -93,13 +99,21 @@ def post_topic_clusters_of(posts: DataFrame, topics: int = 8, seed: int = 3) ->
         ).alias("tokens"),
     ).where(F.size("tokens") > 0)
     tokens = cut_lineage(tokens)
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=2**31 - 1, minDF=1.0)
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=TOPIC_FEATURES)
     lda = LDA(k=topics, maxIter=20, seed=seed, optimizer="online", subsamplingRate=1.0)
-    model = Pipeline(stages=[vectorizer, lda]).fit(tokens)
-    vocab = model.stages[0].vocabulary
-    described = model.stages[1].describeTopics(10)
-    terms = F.transform(F.col("termIndices"), lambda i: F.element_at(F.lit(vocab), i + 1))
-    topic_terms = described.select(F.col("topic").cast("int").alias("topic"), terms.alias("terms"))
+    model = Pipeline(stages=[hashing, lda]).fit(tokens)
+    # Some features may belong to no word, so more than ten are looked up.
+    heaviest = model.stages[1].describeTopics(50).select(
+        F.col("topic").cast("int").alias("topic"), F.posexplode("termIndices").alias("place", "feature")
+    )
+    feature_of = F.udf(lambda vector: int(vector.indices[0]), "int")
+    words = tokens.select(F.explode("tokens").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
+    hashed = hashing.transform(words.withColumn("tokens", F.array("term")))
+    named = hashed.select("term", "uses", feature_of("features").alias("feature")).join(F.broadcast(heaviest), "feature")
+    # Of the words that share a feature, the most used one names it.
+    names = named.groupBy("topic", "place").agg(F.max_by("term", F.struct("uses", "term")).alias("term"))
+    in_order = F.array_sort(F.collect_list(F.struct("place", "term")))["term"]
+    topic_terms = names.groupBy("topic").agg(F.slice(in_order, 1, 10).alias("terms"))
     scored = model.transform(tokens).select("id", F.col("topicDistribution").alias("d"))
     best = scored.select("id", vector_to_array("d").alias("p")).select(
         "id",
@@ -107,7 +121,7 @@ def post_topic_clusters_of(posts: DataFrame, topics: int = 8, seed: int = 3) ->
         F.array_max("p").alias("weight"),
     )
     return best.select("id", (F.col("slot") - 1).alias("topic"), "weight").join(
-        F.broadcast(topic_terms), "topic"
+        F.broadcast(topic_terms), "topic", "left"
     ).select("id", "topic", "weight", "terms")
 
 

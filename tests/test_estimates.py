@@ -93,7 +93,13 @@ def test_topics_cover_every_post_with_words(spark, small_dir):
     found = learning.post_topic_clusters(spark, small_dir).collect()
     assert len({r["id"] for r in found}) == len(found) > 0
     assert {r["topic"] for r in found} <= set(range(8))
-    assert all(0 < r["weight"] <= 1 and r["terms"] for r in found)
+    assert all(0 < r["weight"] <= 1 and 0 < len(set(r["terms"])) <= 10 for r in found)
+
+
+def test_languages_of_held_out_posts(spark, mid_dir):
+    found = learning.language_classifier(spark, mid_dir).collect()
+    assert all(r["id"] % 5 == 0 for r in found)
+    assert sum(r["lang"] == r["predicted"] for r in found) >= 0.85 * len(found) > 0
 
 
 def test_account_vectors_place_accounts_near_those_they_talk_to(spark):

@@ -11,8 +11,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from postpulse.functions import mentions, post_instant
 from postpulse.plans.days import daily_post_counts
-from postpulse.plans.tokens import top_emojis
+from postpulse.plans.tokens import top_emojis, top_mentions
 from postpulse.sources.archives import expand_archives, scan_archives
 from postpulse.sources.tables import tweets
 from postpulse.streaming import landing as landing_stream
@@ -46,6 +47,15 @@ def test_stream_top_emojis_equal_batch(spark, mid_dir):
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in top_emojis(spark, mid_dir).collect()]
 
 
+def test_stream_mention_reports_equal_batch(spark, mid_dir):
+    got = post_streams.stream_top_mentions(_posts_in_files(spark, mid_dir), _scratch("r"), _scratch("c"))
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in top_mentions(spark, mid_dir).collect()]
+    hours = post_streams.stream_hourly_mention_counts(_posts_in_files(spark, mid_dir), _scratch("r"), _scratch("c"))
+    posts = tweets(spark, mid_dir).select(F.date_trunc("hour", post_instant("date")).alias("hour"), F.explode(mentions("content")).alias("m"))
+    want = posts.where("hour IS NOT NULL").groupBy("hour", "m").count()
+    assert sorted(map(tuple, hours.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_stream_dedupe_emits_each_id_once(spark, mid_dir):
     got = post_streams.stream_dedupe_tweets(_posts_in_files(spark, mid_dir), _scratch("r"), _scratch("c"))
     raw = tweets(spark, mid_dir)
