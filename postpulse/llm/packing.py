@@ -1,57 +1,70 @@
 """Lexical retrieval packing: training sequences filled with documents that share words.
 
-The documents fall into shards of bounded size, each with its own BM25 inverted
-index. A document first fills whole windows with itself. What is left of it
-waits in its shard, where a seed document asks the index for its best unused
-neighbours, and these fill the seed's window in that order. The last one is cut
-where the window ends, and its rest seeds the next. The rest of a shard goes
-into windows whose lengths are powers of two, so that no window needs padding.
-Nothing is shuffled: a shard is a run of documents within one input split.
+How rare each word is and how long documents are is counted over the whole
+corpus. A shuffle then orders the documents by their weightiest words that other
+documents have too, so related documents meet wherever they lay. Where many share
+a word, their next words order them. Runs of this order are shards of bounded
+size, each with its own BM25 inverted index.
+
+A document first fills whole windows with itself. What is left of it waits in its
+shard, where a seed document asks the index for its best unused neighbours, and
+these fill the seed's window in that order. The last one is cut where the window
+ends, and its rest seeds the next. The rest of a shard goes into windows whose
+lengths are powers of two, so that no window needs padding.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.arrays import WordHasher, slices
 from postpulse.llm.tokens import Encoder, load_ranks
+from postpulse.session import Workspace
 from postpulse.sources.tables import read_table
 
 WINDOW = 1024
 SHARD_DOCUMENTS = 1024
+#: Documents whose words are counted and looked up together, and shards that one task packs.
+RUN_DOCUMENTS, SHARDS_A_TASK = 4096, 4
+#: So many of a document's weightiest words decide where it goes.
+KEY_WORDS = 3
 K1, B = 1.2, 0.75
 SEPARATOR = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
 PIECES = "start BIGINT, length BIGINT, ids BINARY, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT"
 
 
+def bm25_weights(times: np.ndarray, found: np.ndarray, lengths: np.ndarray, documents: int, mean_length: float) -> np.ndarray:
+    """The weight of a word that occurs ``times`` in a document of ``lengths`` words and is ``found`` in so many documents."""
+    idf = np.log((documents - found + 0.5) / (found + 0.5))
+    return idf * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths / max(mean_length, 1)))
+
+
 class Bm25Index:
     """An inverted index over one shard: for each word, the documents that have it and their weights.
 
-    Words in more than half of the documents have no weight, as the formula's
-    inverse document frequency is then not positive. Words of a single document
-    find no neighbour and are left out.
+    Takes each document's different words and their weights in it. Words in more
+    than half of the corpus have no weight, as the formula's inverse document
+    frequency is then not positive. Words of a single document of the shard find
+    no neighbour and are left out.
     """
 
-    def __init__(self, words: list[np.ndarray]):
+    def __init__(self, words: list[np.ndarray], weights: list[np.ndarray]):
         n = len(words)
-        lengths = np.array([len(w) for w in words], dtype=np.float64)
-        owner = np.repeat(np.arange(n), lengths.astype(np.int64))
+        owner = np.repeat(np.arange(n), [len(w) for w in words])
         _, word = np.unique(np.concatenate(words), return_inverse=True) if n else (None, np.zeros(0, np.int64))
-        pairs, times = np.unique(word * np.int64(n) + owner, return_counts=True)
-        word, self.document = np.divmod(pairs, max(n, 1))
+        weight = np.concatenate(weights) if n else np.zeros(0)
         found = np.bincount(word)
-        idf = np.log((n - found + 0.5) / (found + 0.5))
-        norm = K1 * (1 - B + B * lengths / max(lengths.mean() if n else 1, 1))
-        weight = idf[word] * times * (K1 + 1) / (times + norm[self.document])
-        kept = (idf > 0)[word] & (found > 1)[word]
-        word, self.document, self.weight = word[kept], self.document[kept], weight[kept]
+        kept = np.flatnonzero((weight > 0) & (found > 1)[word])
+        kept = kept[np.argsort(word[kept], kind="stable")]
+        word, self.document, self.weight = word[kept], owner[kept], weight[kept]
         self.first = np.concatenate(([0], np.cumsum(np.bincount(word, minlength=len(found)))))
         order = np.argsort(self.document, kind="stable")
         self.words_of = np.split(word[order], np.searchsorted(self.document[order], np.arange(1, n)))
@@ -92,6 +105,77 @@ def fill_windows(lengths: np.ndarray, index: Bm25Index) -> Iterator[list[tuple[i
         yield pieces
 
 
+def run_words(texts: DataFrame) -> DataFrame:
+    """``(run, word, n, times)``: in how many documents of each run a word occurs, and how often.
+
+    A run that lies in several batches has a row for each of them.
+    """
+
+    def count(batches):
+        hash_words = WordHasher()
+        for batch in batches:
+            runs = batch.column("run").to_numpy()
+            for run in np.unique(runs):
+                kept = []
+                for part in slices(batch.column("text").filter(pa.array(runs == run))):
+                    hashes, firsts, _ = hash_words(part)
+                    own, word = np.unique(hashes, return_inverse=True)
+                    owner = np.repeat(np.arange(len(part)), np.diff(firsts))
+                    found = np.bincount(np.unique(word * len(part) + owner) // len(part), minlength=len(own))
+                    kept.append((own, found, np.bincount(word, minlength=len(own))))
+                words, found, times = (np.concatenate(x) for x in zip(*kept))
+                own, word = np.unique(words, return_inverse=True)
+                n, total = (np.bincount(word, x, len(own)).astype(np.int64) for x in (found, times))
+                yield pa.RecordBatch.from_pydict({"run": np.full(len(own), run), "word": own.view(np.int64), "n": n, "times": total})
+
+    return texts.select("run", "text").mapInArrow(count, "run BIGINT, word BIGINT, n BIGINT, times BIGINT")
+
+
+def with_related_together(docs: DataFrame, space: Workspace) -> tuple[DataFrame, int, float]:
+    """``(id, text, found)`` in the order of shared words, the number of documents and their mean length in words.
+
+    ``found`` holds, for each different word of the text in the order of the
+    hashes, in how many documents of the corpus it occurs, as 32-bit numbers.
+    """
+    place = F.monotonically_increasing_id()
+    texts = space.store(docs.withColumn("place", place).withColumn("run", F.floor(F.col("place") / RUN_DOCUMENTS)))
+    counted = space.store(run_words(texts))
+    documents = texts.count()
+    mean_length = (counted.agg(F.sum("times")).first()[0] or 0) / max(documents, 1)
+    everywhere = F.sum("n").over(Window.partitionBy("word")).alias("found")
+    shared = counted.select("run", "word", everywhere).where("found > 1")
+
+    def look_up(table: pa.Table, known: pa.Table) -> pa.Table:
+        order = np.argsort(known["word"].to_numpy().view(np.uint64))
+        vocabulary = known["word"].to_numpy().view(np.uint64)[order]
+        counts = np.append(known["found"].to_numpy()[order], 1)
+        hash_words, found, keys = WordHasher(), [], []
+        for part in slices(table["text"].combine_chunks()):
+            hashes, firsts, _ = hash_words(part)
+            for first, end in zip(firsts[:-1], firsts[1:]):
+                words, times = np.unique(hashes[first:end], return_counts=True)
+                at = np.searchsorted(vocabulary, words)
+                at[np.append(vocabulary, 0)[at] != words] = len(vocabulary)
+                own = counts[at]
+                weights = np.where(own > 1, bm25_weights(times, own, end - first, documents, mean_length), 0)
+                best = np.argsort(-weights, kind="stable")[:KEY_WORDS]
+                found.append(own.astype("<u4").tobytes())
+                keys.append([*words[best[weights[best] > 0]].view(np.int64).tolist(), *[None] * KEY_WORDS][:KEY_WORDS])
+        columns = {"id": table["id"], "text": table["text"], "place": table["place"], "found": pa.array(found, pa.binary())}
+        return pa.table(columns | {f"key{i}": pa.array([key[i] for key in keys], pa.int64()) for i in range(KEY_WORDS)})
+
+    key_names = [f"key{i}" for i in range(KEY_WORDS)]
+    id_type = docs.schema["id"].dataType.simpleString()
+    schema = f"id {id_type}, text STRING, place BIGINT, found BINARY, " + ", ".join(f"{name} BIGINT" for name in key_names)
+    # A run without a shared word still has its texts, and one without texts has no word.
+    keyed = space.store(texts.groupBy("run").cogroup(shared.groupBy("run")).applyInArrow(look_up, schema))
+    space.drop(texts, counted)
+    tasks = max(1, math.ceil(documents / (SHARDS_A_TASK * SHARD_DOCUMENTS)))
+    # Copies have the same words; their places deal them out.
+    order = [*key_names, "place"]
+    return keyed.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select("id", "text", "found"), documents, mean_length
+
+
 def pack(docs: DataFrame, id_column: str = "doc_id", vocabulary: str = VOCABULARY, folder: str | None = None) -> DataFrame:
     """All documents' token ids in sequences of at most 1,024: one row for each piece of a document.
 
@@ -102,12 +186,14 @@ def pack(docs: DataFrame, id_column: str = "doc_id", vocabulary: str = VOCABULAR
     """
     ranks = load_ranks(docs.sparkSession, vocabulary, folder)
     id_type = docs.select(id_column).schema[0].dataType.simpleString()
+    space = Workspace(docs.sparkSession, "packing")
+    related, documents, mean_length = with_related_together(docs.select(F.col(id_column).alias("id"), "text"), space)
 
     def pack_split(batches):
         encode, hash_words = Encoder(ranks.value), WordHasher()
         sequence = TaskContext.get().partitionId() << 33
         rows: list[tuple] = []
-        waiting: list[tuple] = []  # id, number of ids, ids before the rest, the rest's ids, words
+        waiting: list[tuple] = []  # id, number of ids, ids before the rest, the rest's ids, different words, their weights
 
         def flush() -> Iterator[pa.RecordBatch]:
             if rows:
@@ -117,10 +203,10 @@ def pack(docs: DataFrame, id_column: str = "doc_id", vocabulary: str = VOCABULAR
         def pack_shard() -> Iterator[pa.RecordBatch]:
             nonlocal sequence
             lengths = np.array([len(x[3]) for x in waiting], dtype=np.int64)
-            for pieces in fill_windows(lengths, Bm25Index([x[4] for x in waiting])):
+            for pieces in fill_windows(lengths, Bm25Index([x[4] for x in waiting], [x[5] for x in waiting])):
                 offset = 0
                 for document, start, length in pieces:
-                    key, total, before, ids, _ = waiting[document]
+                    key, total, before, ids, *_ = waiting[document]
                     rows.append((key, before + start, length, ids[start : start + length].tobytes(), total, sequence, offset))
                     offset += length
                 sequence += 1
@@ -130,7 +216,7 @@ def pack(docs: DataFrame, id_column: str = "doc_id", vocabulary: str = VOCABULAR
         for batch in batches:
             names = [id_column, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
             kinds = [batch.schema.field(0).type, *[pa.int64()] * 2, pa.binary(), *[pa.int64()] * 3]
-            keys, done = batch.column(0).to_pylist(), 0
+            keys, found, done = batch.column(0).to_pylist(), batch.column(2), 0
             for part in slices(batch.column(1)):
                 words, firsts, _ = hash_words(part)
                 for i, text in enumerate(part.to_pylist()):
@@ -142,14 +228,17 @@ def pack(docs: DataFrame, id_column: str = "doc_id", vocabulary: str = VOCABULAR
                     if len(rows) >= SHARD_DOCUMENTS:
                         yield from flush()
                     if whole < len(ids):
-                        waiting.append((keys[done + i], len(ids), whole, ids[whole:].copy(), words[firsts[i] : firsts[i + 1]].copy()))
+                        own, times = np.unique(words[firsts[i] : firsts[i + 1]], return_counts=True)
+                        everywhere = np.frombuffer(found[done + i].as_py(), "<u4").astype(np.int64)
+                        weights = bm25_weights(times, everywhere, firsts[i + 1] - firsts[i], documents, mean_length)
+                        waiting.append((keys[done + i], len(ids), whole, ids[whole:].copy(), own, weights))
                     if len(waiting) == SHARD_DOCUMENTS:
                         yield from pack_shard()
                 done += len(part)
         if rows or waiting:
             yield from pack_shard()
 
-    return docs.select(id_column, "text").mapInArrow(pack_split, f"{id_column} {id_type}, {PIECES}")
+    return related.mapInArrow(pack_split, f"{id_column} {id_type}, {PIECES}")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,6 +136,16 @@ def test_packing_is_a_round_trip(spark):
     assert pack(docs.limit(0)).count() == 0
 
 
+def test_related_documents_share_a_window_however_far_apart(spark):
+    # Made-up texts: document i and i + 1500 have a name in common, all other words are everywhere.
+    common = made_up_words(1, 60)
+    texts = [" ".join([*random.Random(i).sample(common, 40), f"name{i % 1500}"]) for i in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), TEXT).coalesce(1)
+    windows = pack(docs).groupBy("doc_id").agg(F.collect_set("sequence_id").alias("own")).toPandas().set_index("doc_id").own
+    together = sum(bool(set(windows[i]) & set(windows[i + 1500])) for i in range(1500))
+    assert together > 1400
+
+
 def test_documents_across_blocks_of_token_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_BYTES", 16)
     files = {"a.bin": [5, 9, 9, 1, 2, 3, 4, 5, 6, 7, 8, 1, 2, 3, 4, 5, 6, 7, 9], "b.bin": [9, 1, 2], "c.bin": [], "d.bin": [1] * 16}
