@@ -111,6 +111,13 @@ def test_a_wrong_answer_is_no_leak(spark):
     assert [r["doc_id"] for r in find_leaks(docs, benchmark).collect()] == [1]
 
 
+def test_a_copy_without_the_last_sentence_is_a_leak(spark):
+    first, last = " ".join(made_up_words(8, 30)), " ".join(made_up_words(9, 6, "bru fex gho"))
+    docs = spark.createDataFrame([(1, f"{first}."), (2, f"{last}.")], TEXT)
+    benchmark = spark.createDataFrame([(1, f"{first}. {last}.")], "item_id BIGINT, text STRING")
+    assert [r["doc_id"] for r in find_leaks(docs, benchmark).collect()] == [1]
+
+
 def test_documents_without_leaks_stay_as_they_are(spark, mid_dir):
     item = spark.read.parquet(f"{mid_dir}/benchmark.parquet").first()["text"]
     docs = spark.createDataFrame([(1, item, 5), (None, "some text", 6), (None, None, None)], f"{TEXT}, more INT")
