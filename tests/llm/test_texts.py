@@ -118,6 +118,17 @@ def test_a_copy_without_the_last_sentence_is_a_leak(spark):
     assert [r["doc_id"] for r in find_leaks(docs, benchmark).collect()] == [1]
 
 
+def test_exact_copies_of_any_length_are_found(spark):
+    lengths = [n for n in (3, 4, 5, 6, 7, 8, 10, 12, 15, 23, 24, 47, 48, 100, 180, 256, 400, 500) for _ in range(8)]
+    items = [(i, " ".join(made_up_words(1000 + i, n))) for i, n in enumerate(lengths)]
+    docs = []
+    for i, item in items:
+        own = made_up_words(5000 + i, 300)
+        docs.append((i, " ".join([*own[: 100 + i % 8], item, *own[100 + i % 8 :]])))
+    found = find_leaks(spark.createDataFrame(docs, TEXT), spark.createDataFrame(items, "item_id BIGINT, text STRING"))
+    assert {i for i, _ in items} - {r["doc_id"] for r in found.where("doc_id = item_id").collect()} == set()
+
+
 def test_documents_without_leaks_stay_as_they_are(spark, mid_dir):
     item = spark.read.parquet(f"{mid_dir}/benchmark.parquet").first()["text"]
     docs = spark.createDataFrame([(1, item, 5), (None, "some text", 6), (None, None, None)], f"{TEXT}, more INT")
