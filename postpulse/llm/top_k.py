@@ -65,35 +65,43 @@ class SortedLists:
     """One shard's vectors and, for each dimension, their order by that component from both ends."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        largest = int(np.abs(vectors).max(initial=0))
-        # Sums below 2**24 (2**53) are exact as 32-bit (64-bit) floating-point numbers.
-        reach = largest * largest * max(1, vectors.shape[1])
-        kind = np.float32 if reach < 1 << 24 else np.float64 if reach < 1 << 53 else np.int64
-        self.ids, self.vectors = ids, vectors.astype(kind)
+        self.ids, self.vectors = ids, vectors
+        self.largest = int(np.abs(vectors).max(initial=0))
         rising = np.argsort(vectors, axis=0, kind="stable").T
-        lists = np.stack((rising[:, ::-1], rising))  # from the largest value, from the smallest
-        self.values = np.take_along_axis(self.vectors.T[None], lists, axis=2)
+        self.lists = lists = np.stack((rising[:, ::-1], rising))  # from the largest value, from the smallest
+        self.typed: dict[type, tuple[np.ndarray, np.ndarray]] = {}
         self.places = np.empty(lists.shape, dtype=np.int16 if len(ids) <= 1 << 15 else np.int64)
         np.put_along_axis(self.places, lists, np.arange(len(ids))[None, None], axis=2)
 
+    def numbers_for(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors and the lists' values, in the fastest type that keeps all sums with this query exact."""
+        # Sums below 2**24 (2**53) are exact as 32-bit (64-bit) floating-point numbers.
+        reach = max(1, self.largest) * max(1, int(np.abs(query).max(initial=0))) * max(1, len(query))
+        kind = np.float32 if reach < 1 << 24 else np.float64 if reach < 1 << 53 else np.int64
+        if kind not in self.typed:
+            vectors = self.vectors.astype(kind)
+            self.typed[kind] = vectors, np.take_along_axis(vectors.T[None], self.lists, axis=2)
+        return self.typed[kind]
+
     def best(self, query: np.ndarray, k: int, own: int | None) -> tuple[np.ndarray, np.ndarray]:
         """Positions and scores of the ``k`` best vectors, without position ``own``; ties go to smaller ids."""
         n = len(self.ids)
         used = np.flatnonzero(query)
         side = (query[used] < 0).astype(np.int64)
-        query = query.astype(self.vectors.dtype)
+        vectors, values = self.numbers_for(query)
+        query = query.astype(vectors.dtype)
         # Reading all lists in step meets a vector at its first place in any of them.
         met_at = self.places[side, used].min(axis=0) if len(used) else np.zeros(n, dtype=np.int64)
         if own is not None:
             met_at[own] = -1
-        bound_at = lambda depth: self.values[side, used, depth - 1] @ query[used]
-        rows, scores = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=self.vectors.dtype)
+        bound_at = lambda depth: values[side, used, depth - 1] @ query[used]
+        rows, scores = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=vectors.dtype)
         depth, target = 0, min(n, FIRST_DEPTH)
         while depth < n:
             fresh = np.flatnonzero((met_at >= depth) & (met_at < target))
             depth = target
             # Most of the shard is scored faster in place than gathered first.
-            new = self.vectors[fresh] @ query if 4 * len(fresh) < n else (self.vectors @ query)[fresh]
+            new = vectors[fresh] @ query if 4 * len(fresh) < n else (vectors @ query)[fresh]
             rows, scores = np.concatenate((rows, fresh)), np.concatenate((scores, new))
             target = min(n, 16 * depth)
             if len(rows) < k:

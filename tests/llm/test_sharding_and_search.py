@@ -80,6 +80,16 @@ def test_top_k_stays_exact_for_large_components(spark):
     assert [(r["vec_id"], r["score"]) for r in out.collect()] == [(2, 2**58 + 1), (1, 2**58), (3, -(2**58) + 5)]
 
 
+def test_top_k_stays_exact_for_a_query_much_larger_than_other_shards(spark, monkeypatch):
+    monkeypatch.setattr(search, "SHARD_VECTORS", 40)
+    random = np.random.default_rng(4)
+    rows = [(i, [int(x) for x in random.integers(-37, 38, 16)]) for i in range(1, 200)]
+    query = [int(x) for x in random.integers(6_000_000, 6_800_000, 16)]
+    out = top_k(spark.createDataFrame([(0, query), *rows], "id BIGINT, vector ARRAY<BIGINT>"), F.col("id") == 0, 50).orderBy("rank")
+    expected = sorted(((i, int(np.dot(query, v))) for i, v in rows), key=lambda x: (-x[1], x[0]))[:50]
+    assert [(r["vec_id"], r["score"]) for r in out.collect()] == expected
+
+
 def test_simhash_by_definition():
     text = "One two  THREE\tfour five one two three four É"
     words = ["one", "two", "three", "four", "five", "one", "two", "three", "four", "É"]
