@@ -151,14 +151,16 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
                 if found:
                     place, query, near, scores = (np.concatenate(x) for x in zip(*found))
                     shard = np.full(len(near), row["query_shard"], np.int32)
-                    yield pa.RecordBatch.from_pydict({"shard": shard, "place": place, "query_id": query, "vec_id": near, "score": scores})
+                    size = np.full(len(near), row["size"], np.int32)
+                    yield pa.RecordBatch.from_pydict({"shard": shard, "size": size, "place": place, "query_id": query, "vec_id": near, "score": scores})
 
     asking = blocks.where("length(places) > 0").select(
         F.col("shard").alias("query_shard"), "size", "places", "query_ids", "queries"
     ).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     pairs = asking.join(blocks.select("shard", "size", "ids", "vectors"), ["shard", "size"])
-    found = pairs.mapInArrow(search, "shard INT, place BIGINT, query_id BIGINT, vec_id BIGINT, score BIGINT")
-    best_first = Window.partitionBy("shard", "place").orderBy(F.desc("score"), "vec_id")
+    found = pairs.mapInArrow(search, "shard INT, size INT, place BIGINT, query_id BIGINT, vec_id BIGINT, score BIGINT")
+    # Places count within the vectors of one length.
+    best_first = Window.partitionBy("shard", "size", "place").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 

@@ -90,6 +90,13 @@ def test_top_k_stays_exact_for_a_query_much_larger_than_other_shards(spark, monk
     assert [(r["vec_id"], r["score"]) for r in out.collect()] == expected
 
 
+def test_queries_of_different_lengths_have_their_own_ranks(spark):
+    rows = [(i, [i] * (2 + i % 2)) for i in range(1, 31)]
+    out = top_k(spark.createDataFrame(rows, "id BIGINT, vector ARRAY<BIGINT>"), F.lit(True), 5).toPandas()
+    ranks = out.groupby("query_id")["rank"].apply(sorted)
+    assert len(ranks) == 30 and all(own == [1, 2, 3, 4, 5] for own in ranks)
+
+
 def test_simhash_by_definition():
     text = "One two  THREE\tfour five one two three four É"
     words = ["one", "two", "three", "four", "five", "one", "two", "three", "four", "É"]
