@@ -1,10 +1,10 @@
 """Lexical retrieval packing: training sequences filled with documents that share words.
 
 How rare each word is and how long documents are is counted over the whole
-corpus. A shuffle then orders the documents by their weightiest words that other
-documents have too, so related documents meet wherever they lay. Where many share
-a word, their next words order them. Runs of this order are shards of bounded
-size, each with its own BM25 inverted index.
+corpus, in a hashed table of fixed size. One shuffle then moves each text to the
+place of its weightiest word that other documents have too, so related documents
+meet wherever they lay. Within a place their next words order them, and runs of
+this order are shards of bounded size, each with its own BM25 inverted index.
 
 A document first fills whole windows with itself. What is left of it waits in its
 shard, where a seed document asks the index for its best unused neighbours, and
@@ -17,22 +17,26 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.arrays import WordHasher, slices
 from postpulse.llm.tokens import Encoder, load_ranks
-from postpulse.session import Workspace
 from postpulse.sources.tables import read_table
 
 WINDOW = 1024
-SHARD_DOCUMENTS = 1024
-#: Documents whose words are counted and looked up together, and shards that one task packs.
-RUN_DOCUMENTS, SHARDS_A_TASK = 4096, 4
+#: A shard is full at so many documents, or at so many different words in them.
+SHARD_DOCUMENTS, SHARD_WORDS = 1024, 1 << 21
+#: About so many documents and bytes of text go to one task.
+TASK_DOCUMENTS, TASK_BYTES = 8192, 32 << 20
+#: Words are counted in so many buckets, which travel in blocks.
+BUCKET_BITS, BLOCK = 22, 1 << 14
+BUCKETS = 1 << BUCKET_BITS
 #: So many of a document's weightiest words decide where it goes.
 KEY_WORDS = 3
 K1, B = 1.2, 0.75
@@ -41,6 +45,25 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 PIECES = "start BIGINT, length BIGINT, ids BINARY, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT"
 
 
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
+@dataclass
+class WordStatistics:
+    """``found``: in how many documents the words of each bucket occur, 16 MB for any corpus."""
+
+    found: np.ndarray
+    documents: int
+    words: int
+    text_bytes: int
+
+    def weights(self, words: np.ndarray, times: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The BM25 weights of a document's different words, and in how many documents each occurs."""
+        found = self.found[_buckets(words)].astype(np.int64)
+        return bm25_weights(times, found, length, self.documents, self.words / max(self.documents, 1)), found
+
+
 def bm25_weights(times: np.ndarray, found: np.ndarray, lengths: np.ndarray, documents: int, mean_length: float) -> np.ndarray:
     """The weight of a word that occurs ``times`` in a document of ``lengths`` words and is ``found`` in so many documents."""
     idf = np.log((documents - found + 0.5) / (found + 0.5))
@@ -105,75 +128,70 @@ def fill_windows(lengths: np.ndarray, index: Bm25Index) -> Iterator[list[tuple[i
         yield pieces
 
 
-def run_words(texts: DataFrame) -> DataFrame:
-    """``(run, word, n, times)``: in how many documents of each run a word occurs, and how often.
-
-    A run that lies in several batches has a row for each of them.
-    """
+def count_words(docs: DataFrame) -> WordStatistics:
+    """Document frequencies of all words, with the corpus's numbers of documents, words and bytes."""
 
     def count(batches):
-        hash_words = WordHasher()
+        hash_words, found, totals = WordHasher(), np.zeros(BUCKETS, dtype=np.uint32), np.zeros(3, dtype=np.int64)
         for batch in batches:
-            runs = batch.column("run").to_numpy()
-            for run in np.unique(runs):
-                kept = []
-                for part in slices(batch.column("text").filter(pa.array(runs == run))):
-                    hashes, firsts, _ = hash_words(part)
-                    own, word = np.unique(hashes, return_inverse=True)
-                    owner = np.repeat(np.arange(len(part)), np.diff(firsts))
-                    found = np.bincount(np.unique(word * len(part) + owner) // len(part), minlength=len(own))
-                    kept.append((own, found, np.bincount(word, minlength=len(own))))
-                words, found, times = (np.concatenate(x) for x in zip(*kept))
-                own, word = np.unique(words, return_inverse=True)
-                n, total = (np.bincount(word, x, len(own)).astype(np.int64) for x in (found, times))
-                yield pa.RecordBatch.from_pydict({"run": np.full(len(own), run), "word": own.view(np.int64), "n": n, "times": total})
-
-    return texts.select("run", "text").mapInArrow(count, "run BIGINT, word BIGINT, n BIGINT, times BIGINT")
-
-
-def with_related_together(docs: DataFrame, space: Workspace) -> tuple[DataFrame, int, float]:
-    """``(id, text, found)`` in the order of shared words, the number of documents and their mean length in words.
-
-    ``found`` holds, for each different word of the text in the order of the
-    hashes, in how many documents of the corpus it occurs, as 32-bit numbers.
+            for part in slices(batch.column("text")):
+                hashes, firsts, _ = hash_words(part)
+                owner = np.repeat(np.arange(len(part)), np.diff(firsts))
+                np.add.at(found, np.unique(owner * BUCKETS + _buckets(hashes)) % BUCKETS, np.uint32(1))
+                totals += len(part), len(hashes), part.nbytes
+        for i, block in enumerate(found.reshape(-1, BLOCK)):
+            if block.any() or not i:
+                own = totals if not i else np.zeros(3, dtype=np.int64)
+                yield pa.RecordBatch.from_pydict({"block": [i], "found": [block.tobytes()], **{c: [own[k]] for k, c in enumerate("dwb")}})
+
+    def add_up(table: pa.Table) -> pa.Table:
+        found = sum(np.frombuffer(x.as_py(), np.uint32).astype(np.uint64) for x in table["found"])
+        sums = {c: [np.sum(table[c].to_numpy())] for c in "dwb"}
+        return pa.table({"block": table["block"][:1], "found": [np.minimum(found, 2**32 - 1).astype(np.uint32).tobytes()], **sums})
+
+    schema = "block BIGINT, found BINARY, d BIGINT, w BIGINT, b BIGINT"
+    blocks = docs.select("text").mapInArrow(count, schema).groupBy("block").applyInArrow(add_up, schema)
+    found, totals = np.zeros((BUCKETS // BLOCK, BLOCK), dtype=np.uint32), np.zeros(3, dtype=np.int64)
+    for row in blocks.toLocalIterator():  # 256 blocks at most
+        found[row["block"]] = np.frombuffer(row["found"], np.uint32)
+        totals += row["d"], row["w"], row["b"]
+    return WordStatistics(found.ravel(), *totals.tolist())
+
+
+def with_related_together(docs: DataFrame, statistics: Broadcast) -> DataFrame:
+    """``(id, text)``, moved to the place of each document's weightiest shared word and ordered by the next ones.
+
+    A word that many documents have as their weightiest is split over several
+    places, as is what shares no word, so a hot word or many copies never fill one task.
     """
-    place = F.monotonically_increasing_id()
-    texts = space.store(docs.withColumn("place", place).withColumn("run", F.floor(F.col("place") / RUN_DOCUMENTS)))
-    counted = space.store(run_words(texts))
-    documents = texts.count()
-    mean_length = (counted.agg(F.sum("times")).first()[0] or 0) / max(documents, 1)
-    everywhere = F.sum("n").over(Window.partitionBy("word")).alias("found")
-    shared = counted.select("run", "word", everywhere).where("found > 1")
-
-    def look_up(table: pa.Table, known: pa.Table) -> pa.Table:
-        order = np.argsort(known["word"].to_numpy().view(np.uint64))
-        vocabulary = known["word"].to_numpy().view(np.uint64)[order]
-        counts = np.append(known["found"].to_numpy()[order], 1)
-        hash_words, found, keys = WordHasher(), [], []
-        for part in slices(table["text"].combine_chunks()):
-            hashes, firsts, _ = hash_words(part)
-            for first, end in zip(firsts[:-1], firsts[1:]):
-                words, times = np.unique(hashes[first:end], return_counts=True)
-                at = np.searchsorted(vocabulary, words)
-                at[np.append(vocabulary, 0)[at] != words] = len(vocabulary)
-                own = counts[at]
-                weights = np.where(own > 1, bm25_weights(times, own, end - first, documents, mean_length), 0)
-                best = np.argsort(-weights, kind="stable")[:KEY_WORDS]
-                found.append(own.astype("<u4").tobytes())
-                keys.append([*words[best[weights[best] > 0]].view(np.int64).tolist(), *[None] * KEY_WORDS][:KEY_WORDS])
-        columns = {"id": table["id"], "text": table["text"], "place": table["place"], "found": pa.array(found, pa.binary())}
-        return pa.table(columns | {f"key{i}": pa.array([key[i] for key in keys], pa.int64()) for i in range(KEY_WORDS)})
+    totals = statistics.value
+
+    def find_keys(batches):
+        own, hash_words, number = statistics.value, WordHasher(), TaskContext.get().partitionId() << 33
+        for batch in batches:
+            keys = np.zeros((len(batch), KEY_WORDS + 1), dtype=np.int64)
+            row = 0
+            for part in slices(batch.column("text")):
+                hashes, firsts, _ = hash_words(part)
+                for first, end in zip(firsts[:-1], firsts[1:]):
+                    words, times = np.unique(hashes[first:end], return_counts=True)
+                    weights, found = own.weights(words, times, end - first)
+                    weights[found < 2] = 0
+                    best = np.argsort(-weights, kind="stable")[:KEY_WORDS]
+                    best = best[weights[best] > 0]
+                    keys[row, 1 : len(best) + 1] = words[best].view(np.int64)
+                    places = -(-int(found[best[0]]) // TASK_DOCUMENTS) if len(best) else own.documents
+                    keys[row, 0] = keys[row, 1] + (number + row) % max(places, 1)
+                    row += 1
+            number += len(batch)
+            columns = [batch.column("id"), batch.column("text"), *map(pa.array, keys.T)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "text", "place", *key_names])
 
     key_names = [f"key{i}" for i in range(KEY_WORDS)]
     id_type = docs.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, text STRING, place BIGINT, found BINARY, " + ", ".join(f"{name} BIGINT" for name in key_names)
-    # A run without a shared word still has its texts, and one without texts has no word.
-    keyed = space.store(texts.groupBy("run").cogroup(shared.groupBy("run")).applyInArrow(look_up, schema))
-    space.drop(texts, counted)
-    tasks = max(1, math.ceil(documents / (SHARDS_A_TASK * SHARD_DOCUMENTS)))
-    # Copies have the same words; their places deal them out.
-    order = [*key_names, "place"]
-    return keyed.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select("id", "text", "found"), documents, mean_length
+    keyed = docs.select("id", "text").mapInArrow(find_keys, f"id {id_type}, text STRING, place BIGINT, " + ", ".join(f"{k} BIGINT" for k in key_names))
+    tasks = max(1, math.ceil(totals.documents / TASK_DOCUMENTS), math.ceil(totals.text_bytes / TASK_BYTES))
+    return keyed.repartition(tasks, "place").sortWithinPartitions(*key_names).select("id", "text")
 
 
 def pack(docs: DataFrame, id_column: str = "doc_id", vocabulary: str = VOCABULARY, folder: str | None = None) -> DataFrame:
@@ -186,14 +204,16 @@ def pack(docs: DataFrame, id_column: str = "doc_id", vocabulary: str = VOCABULAR
     """
     ranks = load_ranks(docs.sparkSession, vocabulary, folder)
     id_type = docs.select(id_column).schema[0].dataType.simpleString()
-    space = Workspace(docs.sparkSession, "packing")
-    related, documents, mean_length = with_related_together(docs.select(F.col(id_column).alias("id"), "text"), space)
+    texts = docs.select(F.col(id_column).alias("id"), "text")
+    statistics = docs.sparkSession.sparkContext.broadcast(count_words(texts))
+    related = with_related_together(texts, statistics)
 
     def pack_split(batches):
         encode, hash_words = Encoder(ranks.value), WordHasher()
         sequence = TaskContext.get().partitionId() << 33
         rows: list[tuple] = []
         waiting: list[tuple] = []  # id, number of ids, ids before the rest, the rest's ids, different words, their weights
+        held = 0  # different words of all that wait
 
         def flush() -> Iterator[pa.RecordBatch]:
             if rows:
@@ -201,7 +221,7 @@ def pack(docs: DataFrame, id_column: str = "doc_id", vocabulary: str = VOCABULAR
                 rows.clear()
 
         def pack_shard() -> Iterator[pa.RecordBatch]:
-            nonlocal sequence
+            nonlocal sequence, held
             lengths = np.array([len(x[3]) for x in waiting], dtype=np.int64)
             for pieces in fill_windows(lengths, Bm25Index([x[4] for x in waiting], [x[5] for x in waiting])):
                 offset = 0
@@ -211,12 +231,13 @@ def pack(docs: DataFrame, id_column: str = "doc_id", vocabulary: str = VOCABULAR
                     offset += length
                 sequence += 1
             waiting.clear()
+            held = 0
             yield from flush()
 
         for batch in batches:
             names = [id_column, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
             kinds = [batch.schema.field(0).type, *[pa.int64()] * 2, pa.binary(), *[pa.int64()] * 3]
-            keys, found, done = batch.column(0).to_pylist(), batch.column(2), 0
+            keys, done = batch.column(0).to_pylist(), 0
             for part in slices(batch.column(1)):
                 words, firsts, _ = hash_words(part)
                 for i, text in enumerate(part.to_pylist()):
@@ -229,10 +250,10 @@ def pack(docs: DataFrame, id_column: str = "doc_id", vocabulary: str = VOCABULAR
                         yield from flush()
                     if whole < len(ids):
                         own, times = np.unique(words[firsts[i] : firsts[i + 1]], return_counts=True)
-                        everywhere = np.frombuffer(found[done + i].as_py(), "<u4").astype(np.int64)
-                        weights = bm25_weights(times, everywhere, firsts[i + 1] - firsts[i], documents, mean_length)
+                        weights, _ = statistics.value.weights(own, times, firsts[i + 1] - firsts[i])
                         waiting.append((keys[done + i], len(ids), whole, ids[whole:].copy(), own, weights))
-                    if len(waiting) == SHARD_DOCUMENTS:
+                        held += len(own)
+                    if len(waiting) == SHARD_DOCUMENTS or held >= SHARD_WORDS:
                         yield from pack_shard()
                 done += len(part)
         if rows or waiting:

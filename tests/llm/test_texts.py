@@ -17,6 +17,7 @@ from postpulse.llm.languages import document_languages, fit_languages
 from postpulse.llm.leaks import common_subsequence, drop_leaks, find_leaks
 from postpulse.llm.packing import WINDOW, pack
 from postpulse.llm.token_files import document_lengths, file_blocks
+from postpulse.llm.tokens import Encoder
 from postpulse.llm.toxicity import fit_toxicity, toxicity_scores, with_labels
 from postpulse.llm.urls import fitting_rule, host_of, judge_urls, path_of
 
@@ -139,7 +140,7 @@ def test_packing_is_a_round_trip(spark):
     import os
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = [" ".join(made_up_words(i, 40 * i)) for i in range(40)] + [None, "", "a<|endoftext|>b", "don't  stop\n\n we're 12³ ½", "!" * 3000]
+    texts = [" ".join(made_up_words(i, 40 * i)) for i in range(40)] + [None, "", "a<|endoftext|>b", "don't  stop\n\n we're 12³ ½", "!" * 3000, " " * 2_000_000 + "x"]
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], f"{TEXT}, start INT").repartition(3)
     pieces = pack(docs).toPandas()
     for i, text in enumerate(texts):
@@ -154,6 +155,22 @@ def test_packing_is_a_round_trip(spark):
     assert pack(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("marks", [True, False])
+def test_ids_of_any_white_space(marks):
+    import os
+
+    folder = os.environ["TOKENIZER_DIR"]
+    expected = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    expected.encode_special_tokens = not marks
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
+        encode = Encoder(file.read(), marks)
+    pick = random.Random(3)
+    parts = [*"ab1!'sé \n\t\r\x1c\x85\xa0\u200b\u3000", "  ", "<|endoftext|>"]
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 20))) for _ in range(3000)]
+    for text in [*texts, " " * 2_000_000 + "x", "\n\t " * 700_000 + "x"]:
+        assert encode(text).tolist() == expected.encode(text, add_special_tokens=False).ids
+
+
 def test_related_documents_share_a_window_however_far_apart(spark):
     # Made-up texts: document i and i + 1500 have a name in common, all other words are everywhere.
     common = made_up_words(1, 60)
