@@ -44,3 +44,7 @@ class Encoder:
         parts = [text[i:j] for i, j in zip([0, *cuts], [*cuts, len(text)])] if cuts else [text]
         ids = [self._encoding.encode_to_numpy(part, allowed_special=self._marks, disallowed_special=()) for part in parts]
         return np.concatenate(ids) if cuts else ids[0]
+
+    def token_bytes(self) -> list[bytes]:
+        """The bytes of each token by its id."""
+        return [self._encoding.decode_single_token_bytes(i) for i in range(self._encoding.n_vocab)]
