@@ -67,9 +67,10 @@ def without_accounts(posts: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def erase_accounts(spark: SparkSession, table_dir: str, accounts: DataFrame) -> DataFrame:
-    """Replace the post table at ``table_dir`` with one without ``accounts``, and return it.
+    """Replace the post table that ``write_result`` stored at ``table_dir`` with one without ``accounts``, and return it.
 
-    The working copies are deleted, so no older version of the erased posts stays. Repeating it changes nothing.
+    A failure leaves the old table. Afterwards its files are emptied and the working copies deleted, so no
+    older version of the erased posts stays. Repeating it changes nothing.
     """
-    write_result(without_accounts(read_result(spark, table_dir), accounts), table_dir)
+    write_result(without_accounts(read_result(spark, table_dir), accounts), table_dir, keep_previous=False)
     return read_result(spark, table_dir)

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from postpulse.session import Workspace, scratch_path
 from postpulse.sources.archives import expand_archives, is_archive
-from postpulse.sources.landed import is_json_object
+from postpulse.sources.landed import typed_field, with_records
 from postpulse.sources.results import read_result, write_result
 from postpulse.sources.tables import raw_files
 
@@ -37,23 +38,11 @@ POST_FIELDS = {
     "latitude": ("DOUBLE", "coordinates.latitude"),
 }
 _ORIGIN = ["archive", "member", "line_no"]
-#: How the JSON types that fit a column type are written by ``schema_of_variant``.
-_FITTING = {"STRING": "STRING", "BIGINT": "BIGINT", "DOUBLE": r"BIGINT|DOUBLE|DECIMAL\(.*\)", "BOOLEAN": "BOOLEAN"}
-
-
-def _value(json: Column, kind: str) -> Column:
-    """A JSON value as ``kind``, or null if it is of another type."""
-    if kind.startswith("ARRAY<"):
-        element = kind.removeprefix("ARRAY<").removesuffix(">")
-        elements = F.try_variant_get(json, "$", "array<variant>")
-        return F.when(F.schema_of_variant(json).startswith("ARRAY<"), F.transform(elements, lambda e: _value(e, element)))
-    return F.when(F.schema_of_variant(json).rlike(f"^({_FITTING[kind]})$"), F.try_variant_get(json, "$", kind))
 
 
 def typed_fields(record: Column, fields: dict[str, tuple[str, str]]) -> list[Column]:
-    """The named fields of a record that ``try_parse_json`` read. Names match in exact case."""
-    places = {name: "$" + "".join(f"['{part}']" for part in path.split(".")) for name, (_, path) in fields.items()}
-    return [_value(F.try_variant_get(record, places[name], "variant"), fields[name][0]).alias(name) for name in fields]
+    """The named fields of a record that was parsed into a ``VARIANT``. Names match in exact case."""
+    return [typed_field(record, path, DataType.fromDDL(kind)).alias(name) for name, (kind, path) in fields.items()]
 
 
 def store_post_table(
@@ -67,10 +56,9 @@ def store_post_table(
     """
     space = Workspace(files.sparkSession, "post-table")
     lines = space.store(expand_archives(files.where(is_archive("path"))))
-    judged = lines.withColumn("ok", is_json_object(F.col("line")))
-    records = judged.where("ok").select(*_ORIGIN, F.try_parse_json("line").alias("record"))
-    write_result(records.select(*_ORIGIN, *typed_fields(F.col("record"), fields)), table_dir)
-    write_result(judged.where("NOT ok").select(*_ORIGIN, "line"), quarantine_dir)
+    judged = with_records(lines, "line")
+    write_result(judged.where("record IS NOT NULL").select(*_ORIGIN, *typed_fields(F.col("record"), fields)), table_dir)
+    write_result(judged.where("record IS NULL").select(*_ORIGIN, "line"), quarantine_dir)
     space.drop(lines)
     return read_result(files.sparkSession, table_dir)
 

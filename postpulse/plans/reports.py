@@ -20,12 +20,13 @@ from postpulse.plans.landing import land_archives
 from postpulse.plans.tokens import top_emojis_of, top_mentions_of
 from postpulse.session import cut_lineage
 from postpulse.sources.landed import read_landed_records
-from postpulse.sources.results import DEFAULT_FORMAT, read_result, result_path, write_result
+from postpulse.sources.results import DEFAULT_FORMAT, read_result, result_path, write_result, write_results
 
 BUSIEST_DAYS = "busiest_days"
 BUSIEST_DAYS_CACHED = "busiest_days_cached"
 TOP_EMOJIS = "top_emojis"
 TOP_MENTIONS = "top_mentions"
+REPORTS = (BUSIEST_DAYS, TOP_EMOJIS, TOP_MENTIONS)
 
 
 def _store(spark: SparkSession, result: DataFrame, folder: str, name: str, fmt: str) -> DataFrame:
@@ -109,8 +110,8 @@ def archives_to_reports(
     """Land every archive under ``drop_root`` into ``landing_dir``, then store the three reports.
 
     The landed records are parsed once and checkpointed; the three rankings
-    read that copy. All three results are computed before any table is
-    replaced, so a failing report leaves every previous table in place.
+    read that copy. All three tables are replaced at the same moment, so a
+    failure leaves every previous table in place.
     Tables go to ``<output_dir>/<report>_result`` (default: under the landing
     folder). Returns the stored tables as one ``(report, item, username, count)`` table.
     """
@@ -120,11 +121,6 @@ def archives_to_reports(
             "date", F.struct(F.col("user.username").alias("username")).alias("user"), "content"
         )
     )
-    results = {name: cut_lineage(df) for name, df in reports_of(records, k).items()}
-    folder = output_dir or landing_dir
-    stored = {}
-    for name, df in results.items():
-        path = result_path(folder, name)
-        df.write.format(fmt).mode("overwrite").save(path)
-        stored[name] = read_result(spark, path, fmt)
-    return combined_reports(stored)
+    paths = {name: result_path(output_dir or landing_dir, name) for name in REPORTS}
+    write_results({paths[name]: report for name, report in reports_of(records, k).items()}, fmt)
+    return combined_reports({name: read_result(spark, path, fmt) for name, path in paths.items()})

@@ -12,6 +12,7 @@ import pytest
 
 from postpulse.plans.fields import landed_field_inventory_of
 from postpulse.plans.post_table import store_post_table
+from postpulse.sources.results import read_result
 
 LINES = [
     '{"id": 1, "content": "a\\n\\u00e9", "user": {"id": 7, "username": "Ann"}, "hashtags": ["x", 2, null, "x"]}',
@@ -38,7 +39,7 @@ def test_post_table_keeps_fitting_values_and_quarantines_broken_lines(spark):
     files = spark.createDataFrame([("a.zip", _zip(LINES)), ("b.txt", bytearray(b"no archive"))], "path STRING, content BINARY")
     rows = {r["line_no"]: r.asDict() for r in store_post_table(files, table, quarantine).collect()}
     assert sorted(rows) == [1, 2, 3, 8]
-    assert [r["line_no"] for r in spark.read.parquet(quarantine).orderBy("line_no").collect()] == [5, 6, 7]
+    assert [r["line_no"] for r in read_result(spark, quarantine).orderBy("line_no").collect()] == [5, 6, 7]
     assert {k: v for k, v in rows[1].items() if v is not None} == {
         "archive": "a.zip", "member": "p.json", "line_no": 1, "id": 1, "content": "a\né", "userId": 7, "username": "Ann",
         "hashtags": ["x", None, None, "x"],
@@ -51,7 +52,7 @@ def test_post_table_keeps_fitting_values_and_quarantines_broken_lines(spark):
     broken = spark.createDataFrame([("a.zip", _zip(["{}"])), ("c.zip", bytearray(b"junk"))], "path STRING, content BINARY")
     with pytest.raises(Exception, match="zip"):
         store_post_table(broken, table, quarantine)
-    assert spark.read.parquet(table).count() == 4
+    assert read_result(spark, table).count() == 4
 
     likes = store_post_table(files, table, quarantine, {"likes": ("DOUBLE", "likeCount")})
     assert likes.columns == ["archive", "member", "line_no", "likes"]

@@ -12,6 +12,7 @@ from postpulse.plans.learning import numbered
 from postpulse.plans.reports import archives_to_reports, busiest_days_report, top_emojis_report, top_mentions_report
 from postpulse.session import Workspace
 from postpulse.sources.landed import read_landed_records, records_of
+from postpulse.sources.results import read_result
 from postpulse.streaming.landing import land_new_archives
 from postpulse.streaming.posts import stream_daily_counts_late_cutoff
 
@@ -33,7 +34,7 @@ def test_whole_run_repeats_and_survives_a_broken_archive(spark, tmp_path):
     with pytest.raises(Exception):
         archives_to_reports(spark, str(drop), landing)
     assert read_landed_records(spark, landing).count() == 3
-    assert spark.read.parquet(f"{landing}/output/top_mentions_result").first()["count"] == 3
+    assert read_result(spark, f"{landing}/output/top_mentions_result").first()["count"] == 3
     write_archive(drop / "b.zip", [3])
     again = archives_to_reports(spark, str(drop), landing).where("report = 'top_mentions'").collect()
     assert [r["count"] for r in again] == [4]
@@ -52,11 +53,12 @@ def test_reports_in_turn_on_a_folder_that_a_stream_landed(spark, tmp_path):
 
 def test_only_whole_json_objects_with_fitting_types_give_fields(spark):
     lines = ['{"id":1,"date":"d","content":"c","user":{"username":"u"}}', '{"id":2,"content":"a"} junk', '{"id":3,"date":5,"content":{"a":1}}',
-             '{"id":4},{"id":5}', "[1]", '{"id":6,"user":{"username":7}}', "{}"]
+             '{"id":4},{"id":5}', "[1]", '{"id":6,"user":{"username":7}}', "{}", '{"id":7}]', '{"id":8,"id":9}', '{"id":"1"}']
     df = spark.createDataFrame([(x,) for x in lines], "line STRING")
     found = [(r["id"], r["date"], r["content"], r["user"] and r["user"]["username"]) for r in records_of(df).collect()]
     nothing = (None, None, None, None)
-    assert found == [(1, "d", "c", "u"), nothing, (3, None, None, None), nothing, nothing, (6, None, None, None), nothing]
+    repeated = (9, None, None, None)  # the last value of a name counts
+    assert found == [(1, "d", "c", "u"), nothing, (3, None, None, None), nothing, nothing, (6, None, None, None), nothing, nothing, repeated, nothing]
 
 
 def test_a_caller_may_ask_for_other_fields(spark):
