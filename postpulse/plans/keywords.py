@@ -16,6 +16,7 @@ LEAST_SCORE = 10.83
 
 def log_likelihood_ratio(a: Column, b: Column, c: Column, d: Column) -> Column:
     """The ratio of a 2x2 table with rows ``(a, b)`` and ``(c, d)``; an empty cell adds nothing."""
+    a, b, c, d = (cell.cast("double") for cell in (a, b, c, d))
     total = a + b + c + d
     cells = ((a, a + b, a + c), (b, a + b, b + d), (c, c + d, a + c), (d, c + d, b + d))
     return 2 * sum((F.when(o > 0, o * F.log(o * total / (row * column))).otherwise(0.0) for o, row, column in cells), F.lit(0.0))
@@ -34,10 +35,12 @@ def day_keywords_of(posts: DataFrame) -> DataFrame:
     sizes = dated.groupBy("date").agg(F.count("*").alias("day_rows"))
     rows = sizes.agg(F.sum("day_rows").alias("rows"))
     table = used.join(all_days, "word").join(sizes.join(F.broadcast(rows)), "date")  # rows is a single number
-    day, other = F.col("day_posts"), F.col("posts") - F.col("day_posts")
-    day_rest, other_rows = F.col("day_rows") - day, F.col("rows") - F.col("day_rows")
-    scored = table.where(day * other_rows > other * F.col("day_rows")).select(
-        "date", "word", "day_posts", other.alias("other_posts"), log_likelihood_ratio(day, other, day_rest, other_rows - other).alias("score")
+    # Products of counts outgrow whole numbers in large tables.
+    day, other, day_rows, rows = (c.cast("double") for c in (F.col("day_posts"), F.col("posts") - F.col("day_posts"), F.col("day_rows"), F.col("rows")))
+    other_rows = rows - day_rows
+    scored = table.where(day * other_rows > other * day_rows).select(
+        "date", "word", "day_posts", (F.col("posts") - F.col("day_posts")).alias("other_posts"),
+        log_likelihood_ratio(day, other, day_rows - day, other_rows - other).alias("score"),
     )
     return scored.where(F.col("score") >= LEAST_SCORE)
 

@@ -166,9 +166,8 @@ def emoji_daily_spikes_of(posts: DataFrame, sigmas: float = 3.0, min_count: int
                             F.lit(None).cast("double").alias("stddev")).limit(0)
     days = (bounds["hi"] - bounds["lo"]).days + 1
     mean = F.col("s") / days
-    stats = daily.groupBy("emoji").agg(
-        F.sum("count").alias("s"), F.sum(F.col("count") * F.col("count")).alias("ss")
-    ).select(
+    times = F.col("count").cast("double")  # squares of counts outgrow whole numbers in large tables
+    stats = daily.groupBy("emoji").agg(F.sum(times).alias("s"), F.sum(times * times).alias("ss")).select(
         "emoji",
         mean.alias("mean"),
         F.sqrt(F.greatest(F.col("ss") / days - mean * mean, F.lit(0.0))).alias("stddev"),

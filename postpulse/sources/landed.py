@@ -53,13 +53,15 @@ def is_blank(line: Column) -> Column:
 def with_records(lines: DataFrame, line: str) -> DataFrame:
     """``lines`` with ``record``: the JSON object that a line holds, or null if it is anything else.
 
-    The line is parsed once, in a projection of its own, however many fields are read from it.
+    The line is parsed once, however many fields are read from it: no filter on a
+    field moves below the generator that holds the parsed value, to parse again there.
     """
     spark = lines.sparkSession
     before = spark.conf.get(_REPEATED_NAMES)
     spark.conf.set(_REPEATED_NAMES, "true")  # the expression keeps the setting it was made with
     try:
-        parsed = lines.withColumn("_values", F.try_parse_json(F.concat(F.lit("["), line, F.lit(f",{_LINE_END}]"))))
+        values = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f",{_LINE_END}]")))
+        parsed = lines.select("*", F.explode(F.array(values)).alias("_values"))
     finally:
         spark.conf.set(_REPEATED_NAMES, before)
     whole = F.col(line).rlike(r"^[ \t\r\n]*\{") & (F.try_variant_get("_values", "$[1]", "bigint") == _LINE_END)
@@ -123,8 +125,8 @@ def records_of(lines: DataFrame, line_col: str = "line", schema: str | None = RE
     Without a schema it is found in a first pass over the lines. A field then has the
     type that fits all its values; if they mix, it is text, with other values as compact JSON.
     """
-    text = lines.select(strip_line_end(F.col(line_col)).alias("line")).where(~is_blank(F.col("line")))
-    records = with_records(text, "line")
+    # A carriage return at the end is white space to the parser.
+    records = with_records(lines.select(F.col(line_col).alias("line")).where(~is_blank(F.col("line"))), "line")
     if schema is not None:
         return records.select(*record_fields(schema))
     return typed_records(records)

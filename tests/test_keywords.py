@@ -6,8 +6,9 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from postpulse.plans.keywords import day_keywords_of
+from postpulse.plans.keywords import day_keywords_of, log_likelihood_ratio
 
 
 def test_keywords_equal_a_plain_count(spark):
@@ -26,3 +27,10 @@ def test_keywords_equal_a_plain_count(spark):
             if a / size > b / (n - size) and score >= 10.83:
                 expected[day, word] = (a, b, pytest.approx(score))
     assert {k: (r["day_posts"], r["other_posts"], r["score"]) for k, r in found.items()} == expected and expected
+
+
+def test_the_score_takes_counts_of_ten_billion(spark):
+    cells = [20_000_000_000, 10_000_000_000, 30_000_000_000, 40_000_000_000]
+    score = spark.range(1).select(log_likelihood_ratio(*(F.lit(cell) for cell in cells))).first()[0]
+    small = spark.range(1).select(log_likelihood_ratio(*(F.lit(cell // 10**10) for cell in cells))).first()[0]
+    assert score == pytest.approx(small * 10**10)
