@@ -7,7 +7,7 @@ messages belong to no participant and stay as they are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.running import with_total_before
@@ -18,6 +18,11 @@ from postpulse.sources.tables import read_table
 RUN_TURNS = 1000
 
 
+def without_marks(text: Column) -> Column:
+    """The text with one more backslash between each ``<`` and ``|``; taking one away restores it."""
+    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+
+
 def rotate_perspectives(messages: DataFrame) -> DataFrame:
     """One row for each message of each version of a dialogue.
 
@@ -29,20 +34,24 @@ def rotate_perspectives(messages: DataFrame) -> DataFrame:
     the assistant's words and their end mark. A null text is empty, a null
     role is a speaker named ``unknown``, and a dialogue with only system
     messages has no version. Messages of one turn follow each other by speaker
-    and text; rows that repeat are repeated.
+    and text; rows that repeat are repeated. A message without a ``conv_id`` is a
+    dialogue by itself. What looks like a mark in a text or name gets a backslash
+    after its ``<``, so no speaker can begin or end a turn.
     """
-    speaker = F.coalesce("role", F.lit("unknown"))
-    told = messages.select("conv_id", "turn", speaker.alias("speaker"), F.coalesce("text", F.lit("")).alias("text"))
-    told = Workspace(messages.sparkSession, "chats").store(told)
-    views = told.where("speaker != 'system'").select(F.col("conv_id").alias("_conv"), F.col("speaker").alias("perspective")).distinct()
-    each = told.join(views, told["conv_id"].eqNullSafe(views["_conv"])).drop("_conv")
+    speaker = F.translate(without_marks(F.coalesce("role", F.lit("unknown"))), "\r\n", "  ")
+    alone = F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id()).alias("_alone")
+    text = without_marks(F.coalesce("text", F.lit(""))).alias("text")
+    told = Workspace(messages.sparkSession, "chats").store(messages.select("conv_id", alone, "turn", speaker.alias("speaker"), text))
+    views = told.where("speaker != 'system'").select(F.col("conv_id").alias("_conv"), F.col("_alone").alias("_one"), F.col("speaker").alias("perspective")).distinct()
+    same = told["conv_id"].eqNullSafe(views["_conv"]) & told["_alone"].eqNullSafe(views["_one"])
+    each = told.join(views, same).drop("_conv", "_one")
     own = F.col("speaker") == F.col("perspective")
     role = F.when(own, "assistant").when(F.col("speaker") == "system", "system").otherwise("user")
     named = each.withColumn("role", role).withColumn("name", F.when(F.col("role") == "user", F.col("speaker")))
     head = F.concat(F.lit("<|"), "role", F.lit("|>"), F.coalesce(F.concat(F.lit(" "), "name"), F.lit("")), F.lit("\n"))
     rendered = named.withColumn("head", F.length(head)).withColumn("rendered", F.concat(head, "text", F.lit("<|end|>\n")))
     runs = rendered.withColumn("_run", F.floor(F.col("turn") / RUN_TURNS))
-    placed = with_total_before(runs, ["conv_id", "perspective"], "_run", ["turn", "speaker", "text"], F.length("rendered"), "start")
+    placed = with_total_before(runs, ["conv_id", "_alone", "perspective"], "_run", ["turn", "speaker", "text"], F.length("rendered"), "start")
     trained = F.col("role") == "assistant"
     return placed.select(
         "conv_id", "perspective", "turn", "role", "name", "rendered", "start",
