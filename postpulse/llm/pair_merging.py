@@ -13,13 +13,14 @@ import heapq
 import json
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -29,9 +30,9 @@ from postpulse.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 #: A task forgets the words it has encoded when it knows so many.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 150_000
 #: Texts whose new words are encoded together.
-RUN_BYTES = 8 << 20
+RUN_BYTES = 1 << 20
 _WHITE = re.compile(f"[{WHITE}]+")
 # White space for Python's split, but not for the vocabulary's patterns.
 _SEPARATORS = re.compile(r"[\x1c-\x1f]")
@@ -65,7 +66,7 @@ class PairMerger:
         size, rank_of, merges = self._size, self._rank.get, self._merges
         symbols.append(self.stop)  # what stands before the first one, too
         places = self._places(symbols)
-        before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
+        before, after = array("q", range(-1, len(symbols) - 1)), array("q", range(1, len(symbols) + 1))
         active = list(places)
         heapq.heapify(active)
         while active:
@@ -92,7 +93,7 @@ class PairMerger:
 
 
 class WordTokenizer:
-    """Encodes and decodes with a vocabulary file of merges over words, as the tokenizers library does.
+    """Encodes with a vocabulary file of merges over words, as the tokenizers library does.
 
     Normalising a piece and cutting it into words follow the file's own rules.
     Special tokens written in a text are those tokens.
@@ -107,16 +108,20 @@ class WordTokenizer:
         self._special = {token["content"]: token["id"] for token in parts["added_tokens"]}
         self._marks = re.compile("(" + "|".join(map(re.escape, self._special)) + ")") if self._special else re.compile("(?!)")
         self._merge = PairMerger([(self._ids[a], self._ids[b], self._ids[a + b]) for a, b in parts["model"]["merges"]])
-        names = {number: token for token, number in [*self._ids.items(), *self._special.items()]}
-        self._names = [names.get(i, "") for i in range(max(names) + 1)]
         self._known: dict[str, bytes] = {}
 
-    def _words(self, piece: str) -> list[str]:
-        """The words of a piece that has neither white space nor marks, in the vocabulary's alphabet for bytes."""
-        if piece.isascii() and piece.isprintable():  # these characters stand for themselves
-            return self._cut.findall(piece.lower())
-        normal = self._rules.normalizer.normalize_str(piece)
-        return [word for word, _ in self._rules.pre_tokenizer.pre_tokenize_str(normal)]
+    def _words_of(self, pieces: Iterable[str]) -> dict[str, list[str]]:
+        """The words of pieces that have neither white space nor marks, in the vocabulary's alphabet for bytes."""
+        words, others = {}, []
+        for piece in pieces:
+            if piece.isascii() and piece.isprintable():  # these characters stand for themselves
+                words[piece] = self._cut.findall(piece.lower())
+            else:
+                others.append(piece)
+        normal = self._rules.normalizer.normalize_str(" ".join(others)).split(" ") if others else []
+        for piece, own in zip(others, normal):
+            words[piece] = [word for word, _ in self._rules.pre_tokenizer.pre_tokenize_str(own)]
+        return words
 
     def _merge_words(self, words: list[str]) -> None:
         """Remember the ids of words."""
@@ -135,9 +140,9 @@ class WordTokenizer:
             self._known.clear()
         simple = {piece: piece.lower() for piece in pieces if piece.isascii() and piece.isalpha()}
         marks = {mark: np.array([number], "<u4").tobytes() for mark, number in self._special.items()}
-        others = {piece: self._words(piece) for piece in pieces if piece not in simple and not self._marks.search(piece)}
+        others = self._words_of(piece for piece in pieces if piece not in simple and not self._marks.search(piece))
         marked = {piece: list(filter(None, self._marks.split(piece))) for piece in pieces if piece not in simple and piece not in others}
-        parts = {part: self._words(part) for own in marked.values() for part in own if part not in marks}
+        parts = self._words_of({part for own in marked.values() for part in own if part not in marks})
         words = {*simple.values(), *(word for own in (*others.values(), *parts.values()) for word in own)}
         self._merge_words([word for word in words if word not in self._known])
         known = self._known.__getitem__
@@ -153,9 +158,13 @@ class WordTokenizer:
         ids[""] = b""  # white space at either end of a text
         return [b"".join(map(ids.__getitem__, own)) for own in cut]
 
-    def decode(self, ids: bytes | None) -> str:
-        """The tokens joined by blanks, which is how a vocabulary without a decoder reads."""
-        return " ".join(map(self._names.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+
+def token_names(file: bytes) -> list[str]:
+    """The tokens of a vocabulary file by their ids."""
+    parts = json.loads(file)
+    names = {number: token for token, number in parts["model"]["vocab"].items()}
+    names.update((token["id"], token["content"]) for token in parts["added_tokens"])
+    return [names.get(i, "") for i in range(max(names) + 1)]
 
 
 def load_words(spark: SparkSession, name: str = VOCABULARY, folder: str | None = None) -> Broadcast:
@@ -164,37 +173,31 @@ def load_words(spark: SparkSession, name: str = VOCABULARY, folder: str | None =
         return spark.sparkContext.broadcast(file.read())
 
 
-def token_ids(text: Column, words: Broadcast) -> Column:
-    """A text's ids as binary little-endian 32-bit numbers; a null text has none."""
-
-    @F.arrow_udf("binary")
-    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = WordTokenizer(words.value)
-        for column in columns:
-            ids = [own for part in slices(column, RUN_BYTES) for own in tokenizer.encode(part.to_pylist())]
-            yield pa.array(ids, pa.binary())
-
-    return encode(text)
+def encode_and_decode(docs: DataFrame, words: Broadcast, id_column: str = "doc_id") -> DataFrame:
+    """``(id, ids, decoded)``: each text's ids as binary little-endian 32-bit numbers, and what they read as.
 
+    A null or empty text has no ids. The decoded text is the ids' tokens joined by
+    blanks, as in every vocabulary without a decoder. Results leave a task in small runs.
+    """
 
-def text_of(ids: Column, words: Broadcast) -> Column:
-    """The text that binary ids stand for."""
-
-    @F.arrow_udf("string")
-    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = WordTokenizer(words.value)
-        for column in columns:
-            yield pa.array(map(tokenizer.decode, column.to_pylist()), pa.string())
+    def encode(batches):
+        tokenizer, name = WordTokenizer(words.value), token_names(words.value).__getitem__
+        for batch in batches:
+            done = 0
+            for part in slices(batch.column("text"), RUN_BYTES):
+                ids = tokenizer.encode(part.to_pylist())
+                decoded = [" ".join(map(name, np.frombuffer(own, "<u4").tolist())) for own in ids]
+                columns = [batch.column(id_column).slice(done, len(part)), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, [id_column, "ids", "decoded"])
+                done += len(part)
 
-    return decode(ids)
+    texts = docs.select(id_column, "text")
+    return texts.mapInArrow(encode, f"{id_column} {texts.schema[id_column].dataType.simpleString()}, ids BINARY, decoded STRING")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again, as the number of its tokens and two checksums."""
-    words = load_words(spark)
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", token_ids(F.col("text"), words).alias("ids"))
-    decoded = encoded.withColumn("decoded", text_of(F.col("ids"), words))
-    return decoded.select(
+    return encode_and_decode(read_table(spark, data_dir, "documents"), load_words(spark)).select(
         "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from postpulse.llm.alignment import align_documents
 from postpulse.llm.infill import RankIndex, fill_in_middle, restored_text
-from postpulse.llm.pair_merging import load_words, text_of, token_ids
+from postpulse.llm.pair_merging import encode_and_decode, load_words
 
 ODD = [None, "", " ", "a", "\n\t \n", "The the THE's 12,3", "a<|endoftext|>b <|startoftext|>", "</w> x</w>", "é é ß İΣ ὈΔΥΣΣΕΎΣ", "किसान 農民 🙏🏽",
        "a\x1cb\x1f \x85c\xa0d　e", "<P>", "x<S>y", "<P", "▁a", "<0x41>", "<s> </s> <unk>", "a\x00b", "ab " * 40_000, "z" * 200_000, "!" * 50_000, " " * 100_000]
@@ -38,14 +38,13 @@ def docs(spark, texts):
 def test_ids_and_decoded_texts_equal_those_of_the_library(spark, docs, texts):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     words = load_words(spark)
-    encoded = docs.select("doc_id", token_ids(F.col("text"), words).alias("ids"))
-    found = encoded.withColumn("decoded", text_of(F.col("ids"), words)).collect()
+    found = encode_and_decode(docs, words).collect()
     assert len(found) == len(texts)
     for row in found:
         ids = library.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids
         assert np.frombuffer(row["ids"], "<u4").tolist() == ids
         assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
-    assert encoded.limit(0).count() == 0
+    assert encode_and_decode(docs.limit(0), words).count() == 0
 
 
 def test_learned_ranks_are_exact():
