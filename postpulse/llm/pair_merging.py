@@ -30,7 +30,7 @@ from postpulse.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 #: A task forgets the words it has encoded when it knows so many.
-KNOWN_WORDS = 150_000
+KNOWN_WORDS = 300_000
 #: Texts whose new words are encoded together.
 RUN_BYTES = 1 << 20
 _WHITE = re.compile(f"[{WHITE}]+")
