@@ -32,7 +32,7 @@ VOCABULARY = "word_bpe_49k.json"
 #: A task forgets the words it has encoded when it knows so many.
 KNOWN_WORDS = 300_000
 #: Texts whose new words are encoded together.
-RUN_BYTES = 1 << 20
+RUN_BYTES = 4 << 20
 _WHITE = re.compile(f"[{WHITE}]+")
 # White space for Python's split, but not for the vocabulary's patterns.
 _SEPARATORS = re.compile(r"[\x1c-\x1f]")
