@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("tweets", "raw_files", "landed_lines")
+TABLES = ("tweets", "raw_files", "landed_lines", "post_changes")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

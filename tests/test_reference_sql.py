@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from postpulse.plans import authors, days, mentions, posts, tokens
+from postpulse.plans import accounts, authors, changes, days, mentions, posts, tokens
 from tests.compare import bag, duck, rows_of_duck, rows_of_spark
 
 # (name, plan, reference SQL, whether row order is part of the result)
@@ -51,6 +51,9 @@ CASES = [
     ("mention_edges", mentions.mention_edges, mentions.MENTION_EDGES_SQL, False),
     ("mutual_mentions", mentions.mutual_mentions, mentions.MUTUAL_MENTIONS_SQL, False),
     ("mention_reconciliation", mentions.mention_reconciliation, mentions.MENTION_RECONCILIATION_SQL, False),
+    ("influential_accounts", accounts.influential_accounts, accounts.INFLUENTIAL_ACCOUNTS_SQL, False),
+    ("account_automation_signals", accounts.account_automation_signals, accounts.ACCOUNT_AUTOMATION_SIGNALS_SQL, False),
+    ("apply_post_changes", changes.apply_post_changes, changes.APPLY_POST_CHANGES_SQL, False),
 ]
 
 
@@ -63,7 +66,8 @@ def tables_dir(request, data_root):
 # rows equal in id, landed_at and archive but not in other fields: any of
 # them is a right choice, so these are compared on the regular tables only
 # and checked by properties on the odd ones (test_versions.py).
-TIE_DEPENDENT = {"dedupe_tweets", "engagement_by_day", "conversation_sizes", "posting_sessions"}
+TIE_DEPENDENT = {"dedupe_tweets", "engagement_by_day", "conversation_sizes", "posting_sessions",
+                 "account_automation_signals", "apply_post_changes"}
 
 
 @pytest.mark.parametrize("name,plan,sql,ordered", CASES, ids=[c[0] for c in CASES])
