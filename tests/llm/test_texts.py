@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -18,7 +19,7 @@ from postpulse.llm.leaks import common_subsequence, drop_leaks, find_leaks
 from postpulse.llm.packing import WINDOW, pack
 from postpulse.llm.token_files import document_lengths, file_blocks
 from postpulse.llm.tokens import Encoder
-from postpulse.llm.toxicity import fit_toxicity, toxicity_scores, with_labels
+from postpulse.llm.toxicity import ToxicityModel, fit_toxicity, log_ratios, toxicity_scores, window_counts, with_labels
 from postpulse.llm.urls import fitting_rule, host_of, judge_urls, path_of
 
 TEXT = "doc_id BIGINT, text STRING"
@@ -53,6 +54,67 @@ def test_toxicity_without_labels_or_with_one_class(spark):
         assert {int(r[0] >= 0.5) for r in texts.select(score).collect()} == expected
 
 
+def test_toxic_labels_alone_make_every_text_toxic(spark):
+    texts = spark.createDataFrame([("kalomi", 1), ("terka sun", 1), ("другое", None), ("", None), (None, None)], "text STRING, toxic INT")
+    model = fit_toxicity(texts)
+    assert {r["score"] for r in model.with_score(texts).collect()} == {1.0}
+
+
+def test_toxicity_in_scripts_without_latin_letters(spark):
+    syllables = ("ка ло ми тер сун вел дар пон", "κα λο μι τερ σουν βελ", "卡 洛 米 特 孙 维 达 蓬")
+    insults = ("грымзля", "βρομξυλ", "坏蛋鬼")  # invented, standing in for insults
+
+    def text(kind: int, seed: int, toxic: bool) -> str:
+        words = made_up_words(seed, 12, syllables[kind])
+        return " ".join(words + [insults[kind]] * (3 * toxic))
+
+    rows = [(text(kind, seed, toxic), int(toxic)) for kind in range(3) for seed in range(400) for toxic in (False, True)]
+    model = fit_toxicity(spark.createDataFrame(rows, "text STRING, toxic INT"))
+    new = [(text(kind, seed, toxic), int(toxic)) for kind in range(3) for seed in range(1000, 1020) for toxic in (False, True)]
+    scored = model.with_score(spark.createDataFrame(new, "text STRING, toxic INT")).collect()
+    assert all((r["score"] >= 0.5) == bool(r["toxic"]) for r in scored)
+
+
+def kneser_ney(texts: list[str], shared: list[str], context: str, following: str) -> float:
+    """The textbook formula, from lists of all windows."""
+    def windows(of: list[str]) -> list[str]:
+        return [("   " + t)[i : i + 4] for t in of for i in range(len(t))]
+
+    def value(seen: list[str], before: str, backoff: float) -> float:
+        after = [w for w in seen if w[:-1] == before]
+        if not after:
+            return backoff
+        n = after.count(before + following)
+        return (max(n - 0.75, 0) + 0.75 * len(set(after)) * backoff) / len(after)
+
+    levels = [windows(shared)]
+    for _ in range(3):
+        levels.append([w[1:] for w in set(levels[-1])])
+    result = 1 / (len(set(levels[3])) + 1)
+    for length, level in ((0, levels[3]), (1, levels[2]), (2, levels[1])):
+        result = value(level, context[3 - length :], result)
+    return value(windows(texts), context, result)
+
+
+def test_log_ratios_equal_the_formula_with_and_without_a_join(spark, monkeypatch):
+    ordinary, toxic = ["kalo mi kalo", "terka", "äö ka", ""], ["kalo grub", "grub ka", "x"]
+    rows = [(t, 0) for t in ordinary] + [(t, 1) for t in toxic] + [(None, 1)]
+    entries = log_ratios(window_counts(spark.createDataFrame(rows, "text STRING, toxic INT"))).cache()
+    model = ToxicityModel(spark, entries, entries.count())
+    asked = ["Kalo grub", "ter äö", "quite new", "ka", "", None, "kalo" * 70_000]
+    shared = ordinary + toxic
+    want = []
+    for text in asked[:4]:
+        steps = [(("   " + text.lower())[i : i + 3], text.lower()[i]) for i in range(len(text))]
+        want.append(sum(math.log(kneser_ney(toxic, shared, *s) / kneser_ney(ordinary, shared, *s)) for s in steps) / len(text))
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(asked)], "id INT, text STRING")
+    sent = [r["log_ratio"] for r in model.with_log_ratio(table).orderBy("id").collect()]
+    monkeypatch.setattr("postpulse.llm.toxicity.BROADCAST_WINDOWS", 0)
+    joined = [r["log_ratio"] for r in model.with_log_ratio(table).orderBy("id").collect()]
+    assert sent == pytest.approx(joined, abs=1e-5) and sent[4:6] == [0, 0]
+    assert sent[:4] == pytest.approx(want, abs=1e-5)
+
+
 def test_labels_of_repeated_ids_are_merged(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c")], TEXT)
     labels = spark.createDataFrame([(1, 0), (1, 1), (None, 1), (2, 0)], "doc_id BIGINT, toxic INT")
