@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 
 from postpulse.plans.similarity import near_duplicate_posts_of
+from postpulse.session import Workspace
 
 WORDS = "one two three four five six seven eight nine ten eleven twelve".split()
 
@@ -37,3 +38,18 @@ def test_every_near_duplicate_pair_of_different_authors_is_found(spark):
     found = near_duplicate_posts_of(spark.createDataFrame(rows, schema)).collect()
     assert len(found) == len(want)
     assert {(r["id_a"], r["id_b"]): r["similarity"] for r in found} == want
+
+
+def test_pairs_of_copies_are_not_stored(spark, monkeypatch):
+    stored, store = [], Workspace.store
+
+    def counted(space, df):
+        stored.append(store(space, df).count())
+        return store(space, df)
+
+    monkeypatch.setattr(Workspace, "store", counted)
+    rows = [(i, (i,), "the same words for all", dt.datetime(2023, 3, 1), "a") for i in range(200)]
+    schema = "id BIGINT, user STRUCT<id: BIGINT>, content STRING, landed_at TIMESTAMP, archive STRING"
+    found = near_duplicate_posts_of(spark.createDataFrame(rows, schema))
+    assert found.count() == 200 * 199 // 2
+    assert max(stored) <= 200
