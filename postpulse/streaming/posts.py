@@ -16,13 +16,23 @@ from postpulse.operators import top_k
 from postpulse.streaming.sinks import changelog_sink, read_batches, read_latest, run_to_end, write_batch
 
 
-def post_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    """Post records from Parquet files appearing in ``folder``, oldest files first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+#: Bytes of input for each state partition in a micro-batch.
+BYTES_PER_PARTITION = 1 << 21
+
+
+def post_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Post records from Parquet files appearing in ``folder``, oldest files first.
+
+    Every micro-batch runs one task per state partition, however little it
+    holds. So it takes files up to a size that grows with the session's shuffle
+    partitions, and a backlog of many small files needs few batches.
+    ``max_files_per_trigger`` limits the number of files instead.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return reader.option("maxBytesPerTrigger", partitions * BYTES_PER_PARTITION).parquet(folder)
 
 
 def _published(counts: DataFrame, result: str, checkpoint: str, schema: str, keys: list[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from postpulse.sources.archives import expand_archives, scan_archives
 from postpulse.sources.tables import tweets
 from postpulse.streaming import landing as landing_stream
 from postpulse.streaming import posts as post_streams
-from postpulse.streaming.sinks import SNAPSHOT_EVERY, changelog_sink, latest_per_key, read_latest
+from postpulse.streaming.sinks import SNAPSHOT_EVERY, changelog_sink, last_full_copy, latest_per_key, read_latest
 
 
 def _posts_in_files(spark, data_dir, parts=6):
@@ -78,6 +78,25 @@ def test_changelog_readers_start_at_the_last_full_copy(spark):
     assert {r["k"]: r["v"] for r in latest_per_key(recent, keys).collect()} == want
 
 
+def test_full_copies_of_a_changelog_get_rarer():
+    copies = [n for n in range(1, 1000) if last_full_copy(n) == n]
+    assert copies == [SNAPSHOT_EVERY * 2**i - 1 for i in range(7)]
+    assert last_full_copy(SNAPSHOT_EVERY - 2) == 0
+
+
+@pytest.mark.parametrize(
+    "report",
+    ["top_emojis"]
+)
+def test_many_small_files_need_few_batches(spark, small_dir, report):
+    folder, result = _scratch("in"), _scratch("r")
+    posts = tweets(spark, small_dir)
+    posts.repartition(40).write.parquet(folder)
+    stream = post_streams.post_stream(spark, folder, posts.schema)
+    assert getattr(post_streams, f"stream_{report}")(stream, result, _scratch("c")).count() > 0
+    assert spark.read.parquet(result).select("batch_id").distinct().count() == 1
+
+
 def test_landing_stream_resumes_after_stop(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="postpulse-drop-")
     for i in range(4):
