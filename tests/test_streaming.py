@@ -86,7 +86,7 @@ def test_full_copies_of_a_changelog_get_rarer():
 
 @pytest.mark.parametrize(
     "report",
-    ["top_emojis", "top_mentions", "hourly_mention_counts", "daily_counts", "daily_counts_late_cutoff"]
+    ["top_emojis", "top_mentions", "hourly_mention_counts", "daily_counts", "daily_counts_late_cutoff", "dedupe_tweets"]
 )
 def test_many_small_files_need_few_batches(spark, small_dir, report):
     folder, result = _scratch("in"), _scratch("r")
