@@ -44,8 +44,9 @@ def test_pairs_of_copies_are_not_stored(spark, monkeypatch):
     stored, store = [], Workspace.store
 
     def counted(space, df):
-        stored.append(store(space, df).count())
-        return store(space, df)
+        copy = store(space, df)
+        stored.append(copy.count())
+        return copy
 
     monkeypatch.setattr(Workspace, "store", counted)
     rows = [(i, (i,), "the same words for all", dt.datetime(2023, 3, 1), "a") for i in range(200)]
