@@ -1,12 +1,13 @@
-"""Benchmark passages in documents, copied or paraphrased, by retrieval in a small vector space.
+"""Benchmark passages in documents, copied or paraphrased, by retrieval in a latent semantic space.
 
-Documents and benchmark items are read as passages of words weighted by TF-IDF,
-and a random projection maps them to vectors of 64 numbers that keep their
-cosines. (The leading singular vectors of the passages do not: they describe
-common words, so that any two passages of one language look alike.) Each item is
-compared by cosine with all passages of about its own length; what comes close is checked
-on its words: the longest common subsequence must hold most of the item, and the
-item's answer, where the benchmark gives one, must be there too.
+Documents and benchmark items are read as passages of words weighted by TF-IDF.
+The singular value decomposition of the items' matrix gives a space of up to 64
+dimensions, into which the passages of the documents are folded. (The singular
+vectors of the documents' own passages would describe common words, so that any
+two passages of one language look alike.) Each item is compared by cosine with all
+passages of about its own length; what comes close is checked on its words: the
+longest common subsequence must hold most of the item, and the item's answer,
+where the benchmark gives one, must be there too.
 
 The items are the stated query set: they are sent to the tasks in blocks of
 bounded size, and the documents are never shuffled.
@@ -32,10 +33,12 @@ FEATURES = 1 << FEATURE_BITS
 #: Words are weighted by their frequency in passages of ``STEP * STEPS`` words.
 STEP, STEPS = 8, 4
 ITEMS_AT_ONCE = 4096
+#: So many items share one latent space; with more, its dimensions no longer tell them apart.
+ITEMS_PER_SPACE = 256
 #: Texts are searched in runs of so many bytes, whose vectors fit a core's cache.
 RUN_BYTES = 1 << 16
-#: The cosine from which on an item is checked against a passage.
-NEAR = 0.5
+#: An item is checked against a passage from this cosine on, if the passage also reaches so far in the item's direction.
+NEAR, REACH = 0.8, 0.3
 #: The shares of an item, and of its answer, that a document must repeat in order.
 SHARED, ANSWERED = 0.7, 0.5
 
@@ -82,29 +85,54 @@ def passage_frequencies(docs: DataFrame) -> np.ndarray:
     return frequencies
 
 
-def projection(frequencies: np.ndarray) -> np.ndarray:
-    """The vector of each feature: a fixed random direction, as long as its inverse document frequency."""
-    weights = np.log((frequencies.max(initial=0) + 1) / (frequencies + 1) * 10).clip(0)
-    return (np.random.default_rng(0).standard_normal((FEATURES, RANK)) * weights[:, None]).astype(np.float32)
+def word_weights(frequencies: np.ndarray) -> np.ndarray:
+    """The inverse document frequency of each feature."""
+    return np.log((frequencies.max(initial=0) + 1) / (frequencies + 1) * 10)
+
+
+def latent_space(items: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
+    """The vector of each feature, from the leading singular vectors of the items' TF-IDF matrix.
+
+    The sum of a passage's word vectors is the passage folded into the space.
+    Directions that many items share are scaled down to the strength of a single item.
+    The last row, of zeros, stands for no word.
+    """
+    matrix = np.array([np.bincount(_features(words), minlength=FEATURES) * weights for words in items])
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    _, strengths, directions = np.linalg.svd(matrix, full_matrices=False)
+    scaled = directions[:RANK] / np.maximum(strengths[:RANK, None], 1)
+    return np.vstack(((scaled * weights).T, np.zeros(len(scaled)))).astype(np.float32)
 
 
 def passage_vectors(
     hashes: np.ndarray, firsts: np.ndarray, table: np.ndarray, widths: list[int]
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each width, the unit vectors of all passages of so many words, with their first word and text."""
+    """For each width, the vectors of all passages of so many words, with their first word and text."""
     if not len(hashes):
         return
-    words, step = table[_features(hashes)], None
+    features, step = _features(hashes), None
     for width in sorted(widths):
         if step != passage_step(width):
-            step = passage_step(width)
+            step = reach = passage_step(width)
             starts, text = _blocks(firsts, step)
-            runs = np.add.reduceat(words, starts) if step > 1 else words
-            before = np.concatenate((np.zeros((1, table.shape[1])), np.cumsum(runs, axis=0, dtype=np.float64)))
+            places = starts[:, None] + np.arange(step)
+            inside = places < firsts[text + 1, None]
+            words = np.where(inside, features[np.minimum(places, len(features) - 1)], FEATURES)
+            passages = sum(table[column] for column in words.T)
             text_ends = np.searchsorted(text, text, side="right")
-        ends = np.minimum(np.arange(len(starts)) + width // step, text_ends)
-        passages = (before[ends] - before[:-1]).astype(np.float32)
-        yield width, passages / np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-12), starts, text
+        while reach < width:
+            passages = _twice_as_long(passages, reach // step, text_ends)
+            reach *= 2
+        yield width, passages, starts, text
+
+
+def _twice_as_long(passages: np.ndarray, blocks: int, text_ends: np.ndarray) -> np.ndarray:
+    """Each passage of so many blocks with the one that follows it, unless its text ends before."""
+    longer = passages.copy()
+    longer[:-blocks] += passages[blocks:]
+    last = np.arange(len(passages)) + blocks >= text_ends
+    longer[last] = passages[last]
+    return longer
 
 
 def common_subsequence(item: np.ndarray, words: np.ndarray) -> int:
@@ -122,16 +150,18 @@ def common_subsequence(item: np.ndarray, words: np.ndarray) -> int:
 
 @dataclass
 class Items:
-    """A block of benchmark items, ready to be looked for."""
+    """Benchmark items that share a latent space, ready to be looked for."""
 
     ids: list
     words: list[np.ndarray]
     answers: list[np.ndarray]
+    table: np.ndarray
     vectors: np.ndarray
+    lengths: np.ndarray
     by_width: dict[int, np.ndarray]
 
     @staticmethod
-    def of(rows: list, table: np.ndarray) -> Items:
+    def of(rows: list, weights: np.ndarray) -> Items:
         """Rows of ``(id, text, answer)``; an item without an answer is judged by its text alone."""
         hash_words = WordHasher()
 
@@ -141,13 +171,21 @@ class Items:
 
         words = split([row[1] for row in rows])
         answers = split([row[2] for row in rows])
-        firsts = np.concatenate(([0], np.cumsum([len(w) for w in words])))
-        sums = [table[_features(w)].sum(axis=0) for w in words]
-        vectors = np.array(sums, dtype=np.float32).reshape(len(firsts) - 1, table.shape[1])
-        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+        table = latent_space(words, weights)
+        vectors = np.array([table[_features(w)].sum(axis=0) for w in words])
+        lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-12)
         widths = np.array([passage_width(len(w)) for w in words], dtype=np.int64)
         by_width = {int(width): np.flatnonzero(widths == width) for width in np.unique(widths)}
-        return Items([row[0] for row in rows], words, answers, vectors, by_width)
+        return Items([row[0] for row in rows], words, answers, table, vectors / lengths[:, None], lengths, by_width)
+
+    def near(self, width: int, passages: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Passages of this width with the items that they may repeat, and their cosines."""
+        alike = self.by_width[width]
+        products = passages @ self.vectors[alike].T
+        lengths = np.linalg.norm(passages, axis=1)
+        found = np.nonzero(products >= np.maximum(NEAR * lengths[:, None], REACH * self.lengths[alike]))
+        for passage, column in zip(*found):
+            yield passage, alike[column], float(products[passage, column] / lengths[passage])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -159,45 +197,54 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     or have no word leak nothing and are not leaked.
     """
     spark = docs.sparkSession
-    table = projection(passage_frequencies(docs))
+    weights = word_weights(passage_frequencies(docs))
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     known = benchmark.where(F.col("text").rlike(r"[\p{L}\p{N}]")).select("item_id", "text", answer.alias("answer"))
     blocks = max(1, math.ceil(known.count() / ITEMS_AT_ONCE))
     found = None
     for block in range(blocks):
         own = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()  # a bounded block
-        leaks = _search(docs, spark.sparkContext.broadcast((Items.of(own, table), table)), known)
+        own.sort(key=lambda row: row["text"])
+        spaces = math.ceil(len(own) / ITEMS_PER_SPACE)
+        leaks = _search(docs, spark.sparkContext.broadcast([Items.of(own[i::spaces], weights) for i in range(spaces)]), known)
         found = leaks if found is None else found.unionByName(leaks)
     return found
 
 
+def _leaks_in(hashes: np.ndarray, firsts: np.ndarray, items: Items) -> dict[tuple[int, int], tuple[float, float, int]]:
+    """The cosine, shared words and place of the best passage, for each text and item that it repeats."""
+    best: dict[tuple[int, int], tuple] = {}
+    for width, passages, starts, text in passage_vectors(hashes, firsts, items.table, list(items.by_width)):
+        for passage, item, cosine in items.near(width, passages):
+            first, end = firsts[text[passage]], firsts[text[passage] + 1]
+            words = items.words[item]
+            # An item may begin before its nearest passage and go on after it.
+            around = hashes[max(first, starts[passage] - len(words)) : min(end, starts[passage] + width + len(words))]
+            nearby = set(around.tolist())
+            if sum(word in nearby for word in words.tolist()) < SHARED * len(words):
+                continue
+            share = common_subsequence(words, around) / len(words)
+            answers = items.answers[item]
+            if share < SHARED or len(answers) and common_subsequence(answers, around) < ANSWERED * len(answers):
+                continue
+            value = (share, cosine, int(starts[passage] - first))
+            key = (int(text[passage]), int(item))
+            best[key] = max(best.get(key, value), value)
+    return {key: (cosine, share, place) for key, (share, cosine, place) in best.items()}
+
+
 def _search(docs: DataFrame, shared, benchmark: DataFrame) -> DataFrame:
     types = [df.schema[name].dataType.simpleString() for df, name in ((docs, "doc_id"), (benchmark, "item_id"))]
 
     def search(batches):
-        (items, table), hash_words = shared.value, WordHasher()
+        hash_words = WordHasher()
         for batch in batches:
             keys, done, rows = batch.column("doc_id"), 0, []
             for part in slices(batch.column("text"), RUN_BYTES):
                 hashes, firsts, _ = hash_words(part)
-                best: dict[tuple[int, int], tuple] = {}
-                for width, passages, starts, text in passage_vectors(hashes, firsts, table, list(items.by_width)):
-                    alike = items.by_width[width]
-                    cosines = passages @ items.vectors[alike].T
-                    for passage, column in zip(*np.nonzero(cosines >= NEAR)):
-                        item = alike[column]
-                        first, end = firsts[text[passage]], firsts[text[passage] + 1]
-                        words = items.words[item]
-                        # An item may begin before its nearest passage and go on after it.
-                        around = hashes[max(first, starts[passage] - len(words)) : min(end, starts[passage] + width + len(words))]
-                        share = common_subsequence(words, around) / len(words)
-                        answers = items.answers[item]
-                        if share < SHARED or len(answers) and common_subsequence(answers, around) < ANSWERED * len(answers):
-                            continue
-                        value = (share, float(cosines[passage, column]), int(starts[passage] - first))
-                        key = (done + int(text[passage]), int(item))
-                        best[key] = max(best.get(key, value), value)
-                rows += [(keys[doc].as_py(), items.ids[item], cosine, share, place) for (doc, item), (share, cosine, place) in best.items()]
+                for items in shared.value:
+                    leaks = _leaks_in(hashes, firsts, items)
+                    rows += [(keys[done + doc].as_py(), items.ids[item], *leak) for (doc, item), leak in leaks.items()]
                 done += len(part)
             if rows:
                 names = ["doc_id", "item_id", "cosine", "shared", "first_word"]

@@ -15,7 +15,7 @@ from postpulse.llm import token_files
 from postpulse.llm.arrays import WordHasher, slices
 from postpulse.llm.chats import rotate_perspectives
 from postpulse.llm.languages import document_languages, fit_languages
-from postpulse.llm.leaks import common_subsequence, drop_leaks, find_leaks
+from postpulse.llm.leaks import FEATURES, Items, common_subsequence, drop_leaks, find_leaks, word_weights
 from postpulse.llm.packing import WINDOW, pack
 from postpulse.llm.token_files import document_lengths, file_blocks
 from postpulse.llm.tokens import Encoder
@@ -194,6 +194,26 @@ def test_exact_copies_of_any_length_are_found(spark):
     assert {i for i, _ in items} - {r["doc_id"] for r in found.where("doc_id = item_id").collect()} == set()
 
 
+def test_paraphrases_are_near_in_the_latent_space_and_other_passages_are_not():
+    """Texts of made-up words; the second item differs from the first in one word."""
+    texts = [" ".join(made_up_words(300 + i, 32)) for i in range(120)]
+    texts[1] = " ".join([*texts[0].split()[:-1], "fex"])
+    items = Items.of([(i, text, None) for i, text in enumerate(texts)], word_weights(np.zeros(FEATURES)))
+    gram = np.array([np.bincount(words >> np.uint64(50), minlength=FEATURES) for words in items.words], dtype=float)
+    gram /= np.linalg.norm(gram, axis=1, keepdims=True)
+    strengths = np.linalg.svd(gram, compute_uv=False)[: items.table.shape[1]]
+    # Without their scale, the vectors of the features are the leading right singular vectors.
+    folded = np.linalg.norm(gram @ (items.table[:-1] / np.linalg.norm(items.table, axis=0)), axis=0)
+    assert np.allclose(folded, strengths, atol=1e-3)
+    changed = [" ".join("other" if k % 5 == 0 else w for k, w in enumerate(text.split())) for text in texts]
+    unlike = [" ".join(made_up_words(900 + i, 32)) for i in range(120)]
+    hashes, firsts, _ = WordHasher()(pa.array(changed + unlike))
+    passages = np.array([items.table[(w >> np.uint64(50)).astype(int)].sum(axis=0) for w in np.split(hashes, firsts[1:-1])])
+    near = {(int(passage), int(item)) for passage, item, _ in items.near(32, passages)}
+    assert {(i, i) for i in range(120)} | {(0, 1), (1, 0)} <= near
+    assert len(near) < 150
+
+
 def test_documents_without_leaks_stay_as_they_are(spark, mid_dir):
     item = spark.read.parquet(f"{mid_dir}/benchmark.parquet").first()["text"]
     docs = spark.createDataFrame([(1, item, 5), (None, "some text", 6), (None, None, None)], f"{TEXT}, more INT")
