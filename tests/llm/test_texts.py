@@ -220,6 +220,18 @@ def test_documents_without_leaks_stay_as_they_are(spark, mid_dir):
     assert sorted(drop_leaks(spark, docs, mid_dir).collect(), key=str) == sorted(docs.where("more IS NULL OR more = 6").collect(), key=str)
 
 
+def test_documents_with_reworded_items_are_dropped(spark, mid_dir):
+    """Every document holds an item in which invented words replace up to 27 % of the words."""
+    items, pick, docs = spark.read.parquet(f"{mid_dir}/benchmark.parquet").orderBy("item_id").collect(), random.Random(1), []
+    for i in range(25 * len(items)):
+        words, own = items[i % len(items)]["text"].split(), made_up_words(i, 120)
+        for place in pick.sample(range(len(words)), int(0.27 * len(words))):
+            words[place] = own[place]
+        docs.append((i, " ".join([*own[: 60 + i % 8], *words, *own[60 + i % 8 :]])))
+    docs.append((-1, " ".join(made_up_words(-1, 150))))
+    assert [r["doc_id"] for r in drop_leaks(spark, spark.createDataFrame(docs, TEXT), mid_dir).collect()] == [-1]
+
+
 def test_packing_is_a_round_trip(spark):
     import os
 
