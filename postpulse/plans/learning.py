@@ -33,24 +33,34 @@ def _labelled_posts(posts: DataFrame) -> DataFrame:
     ).select("id", "lang", F.split(F.lower(F.col("content")), "").alias("chars"))
 
 
-def language_pipeline() -> Pipeline:
-    """Character unigrams and bigrams, hashed, TF-IDF weighted, multinomial logistic regression."""
+def character_counts() -> PipelineModel:
+    """Counts of hashed characters and pairs of characters; nothing of it is learned."""
     bigrams = NGram(n=2, inputCol="chars", outputCol="bigrams")
     tf_chars = HashingTF(inputCol="chars", outputCol="tf_chars", numFeatures=1 << 14)
     tf_bigrams = HashingTF(inputCol="bigrams", outputCol="tf_bigrams", numFeatures=1 << 16)
-    idf_chars = IDF(inputCol="tf_chars", outputCol="f_chars")
-    idf_bigrams = IDF(inputCol="tf_bigrams", outputCol="f_bigrams")
-    features = VectorAssembler(inputCols=["f_chars", "f_bigrams"], outputCol="features")
+    counts = VectorAssembler(inputCols=["tf_chars", "tf_bigrams"], outputCol="counts")
+    return PipelineModel(stages=[bigrams, tf_chars, tf_bigrams, counts])
+
+
+def language_pipeline() -> Pipeline:
+    """TF-IDF weights of the counts and multinomial logistic regression."""
+    weights = IDF(inputCol="counts", outputCol="features")
     labels = StringIndexer(inputCol="lang", outputCol="label")
     model = LogisticRegression(maxIter=40, regParam=0.001, elasticNetParam=0.0, family="multinomial")
-    return Pipeline(stages=[bigrams, tf_chars, tf_bigrams, idf_chars, idf_bigrams, features, labels, model])
+    return Pipeline(stages=[weights, labels, model])
 
 
 def train_language_model(posts: DataFrame, model_path: str) -> PipelineModel:
-    """Fit on the training split (post id modulo 5 is not 0) and save to ``model_path``."""
-    train = cut_lineage(_labelled_posts(posts).where(F.pmod(F.col("id"), F.lit(5)) != 0))
-    model = language_pipeline().fit(train)
+    """Fit on the training split (post id modulo 5 is not 0) and save to ``model_path``.
+
+    Fitting reads its input several times, so the texts are counted once and the counts stored.
+    """
+    train = _labelled_posts(posts).where(F.pmod(F.col("id"), F.lit(5)) != 0)
+    counting, space = character_counts(), Workspace(posts.sparkSession, "languages")
+    counts = space.store(counting.transform(train).select("lang", "counts"))
+    model = PipelineModel(stages=[*counting.stages, *language_pipeline().fit(counts).stages])
     model.write().overwrite().save(model_path)
+    space.drop(counts)
     return model
 
 

@@ -102,6 +102,20 @@ def test_languages_of_held_out_posts(spark, mid_dir):
     assert sum(r["lang"] == r["predicted"] for r in found) >= 0.85 * len(found) > 0
 
 
+def test_language_model_is_fitted_on_stored_counts(spark, small_dir, tmp_path, monkeypatch):
+    """Each of some fifty passes would otherwise start from the texts."""
+    fitted, fit = [], learning.Pipeline.fit
+
+    def noted(pipeline, rows):
+        fitted.append((rows.columns, len(rows.inputFiles())))
+        return fit(pipeline, rows)
+
+    monkeypatch.setattr(learning.Pipeline, "fit", noted)
+    learning.train_language_model(tweets(spark, small_dir), str(tmp_path / "model"))
+    ((columns, files),) = fitted
+    assert columns == ["lang", "counts"] and files > 0
+
+
 def test_account_vectors_place_accounts_near_those_they_talk_to(spark):
     """Two made-up groups of accounts that only mention each other."""
     rows = [(f"{group}{i}",) for group in "ab" for i in range(6)]
