@@ -1,23 +1,23 @@
-"""Learned models over posts, with Spark ML: language identification, topics
-and account embeddings. Training and scoring run as distributed Spark ML
-pipelines; fitted models are saved so a later run can reload them.
+"""Learned models over posts: language identification, topics and account
+embeddings. Training and scoring run as distributed jobs, for languages and
+accounts with Spark ML; the fitted language model is saved so a later run can
+reload it.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import LDA
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, NGram, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions import emojis, handle_of, hashtags, mentions
+from postpulse.operators.topics import fit_topics
 from postpulse.plans.posts import current_posts
 from postpulse.plans.similarity import words_of
-from postpulse.session import Workspace, cut_lineage, scratch_path
+from postpulse.session import Workspace, scratch_path
 from postpulse.sources.tables import tweets
 
 # Language codes the classifier learns to tell apart.
@@ -87,6 +87,10 @@ def language_classifier(spark: SparkSession, data_dir: str, model_path: str | No
 TOPIC_FEATURES = 1 << 18
 
 
+def _feature_of(term: Column) -> Column:
+    return F.pmod(F.hash(term), F.lit(TOPIC_FEATURES))
+
+
 def post_topic_clusters_of(posts: DataFrame, topics: int = 8, seed: int = 3) -> DataFrame:
     """LDA topics over all words, hashtags and emojis of current posts.
 
@@ -95,6 +99,7 @@ def post_topic_clusters_of(posts: DataFrame, topics: int = 8, seed: int = 3) ->
     Returns ``(id, topic, weight, terms)``: the post's most likely topic, its
     probability and that topic's ten heaviest terms (fewer, or null, if it has no more).
     """
+    spark = posts.sparkSession
     current = current_posts(posts.select("id", "content", "landed_at", "archive"))
     texts = current.where(F.col("content").isNotNull()).select("id", "content", words_of(F.col("content")).alias("w"))
     tokens = texts.select(
@@ -107,32 +112,20 @@ def post_topic_clusters_of(posts: DataFrame, topics: int = 8, seed: int = 3) ->
             ),
             F.array().cast("array<string>"),
         ).alias("tokens"),
-    ).where(F.size("tokens") > 0)
-    tokens = cut_lineage(tokens)
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=TOPIC_FEATURES)
-    lda = LDA(k=topics, maxIter=20, seed=seed, optimizer="online", subsamplingRate=1.0)
-    model = Pipeline(stages=[hashing, lda]).fit(tokens)
-    # Some features may belong to no word, so more than ten are looked up.
-    heaviest = model.stages[1].describeTopics(50).select(
-        F.col("topic").cast("int").alias("topic"), F.posexplode("termIndices").alias("place", "feature")
     )
-    feature_of = F.udf(lambda vector: int(vector.indices[0]), "int")
+    # Posts without tokens go after storing: a filter before it would find all tokens twice.
+    stored = Workspace(spark, "topics").store(tokens.withColumn("features", F.transform("tokens", _feature_of)))
+    tokens = stored.where(F.size("tokens") > 0)
+    model = fit_topics(tokens, TOPIC_FEATURES, topics, passes=20, seed=seed)
+    # Some features may belong to no word, so more than ten are looked up.
+    heaviest = spark.createDataFrame(model.heaviest(50), "topic INT, place INT, feature INT")
     words = tokens.select(F.explode("tokens").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
-    hashed = hashing.transform(words.withColumn("tokens", F.array("term")))
-    named = hashed.select("term", "uses", feature_of("features").alias("feature")).join(F.broadcast(heaviest), "feature")
+    named = words.withColumn("feature", _feature_of(F.col("term"))).join(F.broadcast(heaviest), "feature")
     # Of the words that share a feature, the most used one names it.
     names = named.groupBy("topic", "place").agg(F.max_by("term", F.struct("uses", "term")).alias("term"))
     in_order = F.array_sort(F.collect_list(F.struct("place", "term")))["term"]
     topic_terms = names.groupBy("topic").agg(F.slice(in_order, 1, 10).alias("terms"))
-    scored = model.transform(tokens).select("id", F.col("topicDistribution").alias("d"))
-    best = scored.select("id", vector_to_array("d").alias("p")).select(
-        "id",
-        F.array_position(F.col("p"), F.array_max("p")).cast("int").alias("slot"),
-        F.array_max("p").alias("weight"),
-    )
-    return best.select("id", (F.col("slot") - 1).alias("topic"), "weight").join(
-        F.broadcast(topic_terms), "topic", "left"
-    ).select("id", "topic", "weight", "terms")
+    return model.topics_of(tokens).join(F.broadcast(topic_terms), "topic", "left").select("id", "topic", "weight", "terms")
 
 
 def post_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

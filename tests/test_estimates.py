@@ -5,10 +5,12 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from postpulse.functions import mentions, post_day
+from postpulse.operators import topics
 from postpulse.plans import approx, learning
 from postpulse.plans.mentions import mention_edges, mention_pagerank
 from postpulse.plans.posts import current_posts, sample_posts_per_day
@@ -96,6 +98,30 @@ def test_topics_cover_every_post_with_words(spark, small_dir):
     assert all(0 < r["weight"] <= 1 and 0 < len(set(r["terms"])) <= 10 for r in found)
 
 
+def test_topics_of_a_long_text_settle_in_few_steps(monkeypatch):
+    """Topics that are nearly alike need thousands of plain steps for a text of 2,000 words."""
+    draw, steps, exp_digamma = np.random.default_rng(1), [], topics.exp_digamma
+    weights, filled, prior = draw.gamma(100, 0.01, (8, 2000, 1)), np.ones((2000, 1)), np.full(8, 1 / 8)
+    monkeypatch.setattr(topics, "exp_digamma", lambda x: steps.append(1) or exp_digamma(x))
+    found = topics._infer(weights, filled, prior)
+    assert len(steps) <= 100
+    plain = np.ones((8, 1))
+    for _ in range(5000):
+        shares = exp_digamma(plain)
+        plain = prior[:, None] + shares * np.einsum("knd,nd->kd", weights, filled / np.einsum("knd,kd->nd", weights, shares))
+    assert found == pytest.approx(plain, rel=0.01, abs=0.01)
+
+
+def test_topics_separate_texts_without_common_words(spark):
+    """Made-up texts that take their words from one of two sets."""
+    texts = [(i, [i % 2 * 10 + (i + j) % 10 for j in range(8)]) for i in range(200)]
+    rows = spark.createDataFrame(texts, "id BIGINT, features ARRAY<INT>")
+    model = topics.fit_topics(rows, 20, topics=2, passes=20, seed=1)
+    found = {r["id"] % 2: r["topic"] for r in model.topics_of(rows).where("weight > 0.8").collect()}
+    assert model.topics_of(rows).where("weight > 0.8").count() == 200
+    assert set(found) == set(found.values()) == {0, 1}
+
+
 def test_languages_of_held_out_posts(spark, mid_dir):
     found = learning.language_classifier(spark, mid_dir).collect()
     assert all(r["id"] % 5 == 0 for r in found)
